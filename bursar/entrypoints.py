@@ -7,12 +7,18 @@ that publish data take an ``out`` folder as well.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bursar.plans import dashboard, reports, views
-from bursar.sources.tables import load_ledger, table_counts as _table_counts, table_scan as _scan
+from bursar.operators import integrity, ledger, sequencing
+from bursar.plans import dashboard, jobs, reports, views
+from bursar.plans.views import DEFAULT_AS_OF
+from bursar.sources import snapshot
+from bursar.sources.tables import (load_ledger, read_table, table_counts as _table_counts,
+                                   table_scan as _scan)
 
 Job = Callable[..., DataFrame]
 
@@ -77,3 +83,183 @@ def table_scan(spark: SparkSession, path: str, name: str = "students") -> DataFr
 def table_counts(spark: SparkSession, path: str) -> DataFrame:
     """Row count per ledger table."""
     return _table_counts(load_ledger(spark, path))
+
+
+# ---- integrity ----
+
+AS_OF = DEFAULT_AS_OF
+# The load time stamped by jobs that take one; a fixed value keeps reruns identical.
+LOAD_TIME = dt.datetime(2026, 12, 31, 0, 0, 0)
+
+
+def generated_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Each fee row's total and each due's balance."""
+    return integrity.generated_columns(load_ledger(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    """Rows missing a required value."""
+    return integrity.check_not_null(load_ledger(spark, path))
+
+
+def check_ranges(spark: SparkSession, path: str) -> DataFrame:
+    """Values outside the declared ranges."""
+    return integrity.check_ranges(load_ledger(spark, path))
+
+
+def check_domains(spark: SparkSession, path: str) -> DataFrame:
+    """Enum values outside their domains and over-long strings."""
+    return integrity.check_domains(load_ledger(spark, path))
+
+
+def check_unique(spark: SparkSession, path: str) -> DataFrame:
+    """Rows sharing a primary or unique key value."""
+    return integrity.check_unique(load_ledger(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    """Rows whose referenced parent row is missing."""
+    return integrity.check_foreign_keys(load_ledger(spark, path))
+
+
+def validate_ledger(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Every schema violation; the violations and clean/flagged rows are published."""
+    return jobs.validate_ledger_job(load_ledger(spark, path),
+                                    jobs.store_for(spark, out, "validate"))
+
+
+def build_ledger_database(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Validated, canonical snapshot of the six raw tables; per-table load counts."""
+    return jobs.build_ledger_database(load_ledger(spark, path),
+                                      jobs.store_for(spark, out, "ledger"))
+
+
+def snapshot_write(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The six tables as one new published version; row counts read back."""
+    return snapshot.snapshot_write(jobs.store_for(spark, out, "snapshot"),
+                                   load_ledger(spark, path))
+
+
+def register_views(spark: SparkSession, path: str) -> DataFrame:
+    """Tables and views registered for SQL, with their row counts."""
+    return jobs.register_views(spark, load_ledger(spark, path), AS_OF)
+
+
+def run_analytical_reports(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The fifteen reports published as tables; row count per report."""
+    return jobs.run_analytical_reports(load_ledger(spark, path),
+                                       jobs.store_for(spark, out, "reports"), AS_OF)
+
+
+def finance_dashboard_refresh(spark: SparkSession, path: str,
+                              out: str | None = None) -> DataFrame:
+    """Headline totals plus every chart table, published together."""
+    return jobs.finance_dashboard_refresh(load_ledger(spark, path),
+                                          jobs.store_for(spark, out, "dashboard"))
+
+
+def cascade_delete(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Delete every Dropped student with their payments, applications and dues."""
+    t = load_ledger(spark, path)
+    ids = t.students.filter(F.col("status") == "Dropped").select("student_id")
+    return jobs.cascade_delete_job(t, ids, jobs.store_for(spark, out, "cascade"))
+
+
+def restrict_delete(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Delete the inactive schemes that no application references; report the others."""
+    t = load_ledger(spark, path)
+    ids = t.scholarships.filter(F.col("is_active") == F.lit(False)).select("scholarship_id")
+    return jobs.restrict_delete_job(t, "scholarships", ids,
+                                    jobs.store_for(spark, out, "restrict"))
+
+
+def touch_updated(spark: SparkSession, path: str) -> DataFrame:
+    """Stamp last_updated on the dues the late-fine run changes."""
+    t = load_ledger(spark, path)
+    new_dues, _ = ledger.apply_late_fines(t.dues, AS_OF)
+    old = t.dues
+    # Compare against the fined values with the old stamp, so only real changes count.
+    fined = new_dues.drop("last_updated").join(old.select("due_id", "last_updated"), "due_id")
+    return integrity.touch_updated(old, fined.select(*old.columns), LOAD_TIME)
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Payment ids for every payment request, above the largest existing payment id."""
+    payments = read_table(spark, path, "payments")
+    requests = read_table(spark, path, "payment_requests")
+    start = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0))).first()[0] + 1
+    return sequencing.dense_index(requests, ["request_id"], name="payment_id",
+                                  start=start).select("request_id", "payment_id")
+
+
+# ---- ledger changes ----
+
+def _post(spark, path, out, corrected):
+    t = load_ledger(spark, path)
+    requests = read_table(spark, path, "payment_requests")
+    return jobs.post_payments(t, requests, jobs.store_for(spark, out, "payments"), AS_OF,
+                              corrected)
+
+
+def record_payments(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Post every payment request in request order; one outcome per request row."""
+    return _post(spark, path, out, corrected=False)
+
+
+def record_payments_corrected(spark: SparkSession, path: str,
+                              out: str | None = None) -> DataFrame:
+    """Post payment requests with the status rule testing the amount actually paid."""
+    return _post(spark, path, out, corrected=True)
+
+
+def apply_late_fines(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Overdue transition and fines as the update rule computes them (100 per day)."""
+    return jobs.late_fines(load_ledger(spark, path), jobs.store_for(spark, out, "fines"),
+                           AS_OF, "50.00", corrected=False)
+
+
+def apply_late_fines_corrected(spark: SparkSession, path: str,
+                               out: str | None = None) -> DataFrame:
+    """Overdue transition with fines at the given rate of 50.00 per day."""
+    return jobs.late_fines(load_ledger(spark, path), jobs.store_for(spark, out, "fines"),
+                           AS_OF, "50.00", corrected=True)
+
+
+def refresh_due_status(spark: SparkSession, path: str) -> DataFrame:
+    """Status of dues that received payment rows, from their stored paid amount."""
+    t = load_ledger(spark, path)
+    return ledger.refresh_due_status(t.dues, t.payments)
+
+
+def overdue_transition_fine(spark: SparkSession, path: str) -> DataFrame:
+    """Every due moved into Overdue, with the fine the transition rule gives."""
+    dues = read_table(spark, path, "dues")
+    return ledger.overdue_transition_fine(dues, dues.withColumn("status", F.lit("Overdue")),
+                                          AS_OF)
+
+
+def award_scholarships(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Decide every award request; approvals are upserted and published."""
+    t = load_ledger(spark, path)
+    return jobs.decide_awards(t, read_table(spark, path, "award_requests"),
+                              jobs.store_for(spark, out, "awards"), AS_OF)
+
+
+def upsert_applications(spark: SparkSession, path: str) -> DataFrame:
+    """The applications after upserting the approvals of every award request."""
+    t = load_ledger(spark, path)
+    decisions = ledger.award_scholarships(t.students, t.scholarships, t.dues,
+                                          read_table(spark, path, "award_requests"))
+    return ledger.upsert_applications(t.scholarship_applications, decisions, AS_OF)
+
+
+def student_statement(spark: SparkSession, path: str) -> DataFrame:
+    """Statement of every student: profile, dues and approved awards."""
+    t = load_ledger(spark, path)
+    return ledger.student_statement(t.students, t.dues, t.scholarship_applications,
+                                    t.scholarships)
+
+
+def student_payment_history(spark: SparkSession, path: str) -> DataFrame:
+    """Payment history of every student, newest first."""
+    return ledger.student_payment_history(read_table(spark, path, "payments"))
