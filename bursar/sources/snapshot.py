@@ -5,6 +5,8 @@ Parquet has no UPDATE, so every change is published as a new version:
 * each changed table is written into a fresh, uniquely named version folder
   (``{root}/versions/{version}-{token}/{table}.parquet``); unchanged tables keep pointing at the
   folder of the version they were last written in, so a small change never rewrites big tables;
+* append-only tables (payments posted by a stream, outcome logs) may instead gain one more
+  folder per version: the table is then the union of its listed folders;
 * only when every table is written does one row go into the append-only publish log
   (``{root}/_log``): version number, the folder of every table, row counts and, for streams, the
   micro-batch id. That row is the publish marker; readers only ever see logged versions, whole.
@@ -75,20 +77,26 @@ class SnapshotStore:
         entry = version or self.latest()
         if entry is None:
             raise FileNotFoundError(f"no published version under {self.root}")
-        path = entry["tables"][name]
-        df = self.spark.read.parquet(path)
+        paths = entry["tables"][name].split(",")
+        df = self.spark.read.parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) \
             if name in SCHEMAS else df
 
+    def has(self, name: str, version: dict | None = None) -> bool:
+        entry = version or self.latest()
+        return entry is not None and name in entry["tables"]
+
     def read_ledger(self, version: dict | None = None) -> Ledger:
         entry = version or self.latest()
         return Ledger(**{name: self.read(name, entry) for name in LEDGER_TABLES})
 
     def publish(self, tables: dict[str, DataFrame], writer: str = "job",
-                batch_id: int | None = None, keep_extra_columns: bool = False) -> dict:
+                batch_id: int | None = None,
+                appends: dict[str, DataFrame] | None = None) -> dict:
         """Write ``tables`` as a new version on top of the newest one and publish it.
 
-        Tables not in ``tables`` are carried over from the previous version by reference.
+        Tables not in ``tables`` are carried over from the previous version by reference; a
+        table in ``appends`` keeps its earlier folders and gains one with the given rows.
         Returns the published log entry.
         """
         previous = self.latest()
@@ -102,6 +110,11 @@ class SnapshotStore:
             paths[name] = path
             # Count what was written, read back from the new folder.
             counts[name] = self.spark.read.parquet(path).count()
+        for name, df in (appends or {}).items():
+            path = f"{folder}/{name}.parquet"
+            df.write.mode("errorifexists").parquet(path)
+            paths[name] = f"{paths[name]},{path}" if name in paths else path
+            counts[name] = int(counts.get(name, 0)) + self.spark.read.parquet(path).count()
         entry = {"version": version, "tables": paths, "row_counts": counts, "writer": writer,
                  "batch_id": batch_id,
                  "published_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
