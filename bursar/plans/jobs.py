@@ -18,7 +18,7 @@ from bursar.operators import integrity, ledger
 from bursar.plans import dashboard, reports, views
 from bursar.plans.views import DEFAULT_AS_OF
 from bursar.schema import DOMAINS, LEDGER_TABLES, PRIMARY_KEYS
-from bursar.session import checkpoint_dir
+from bursar.session import checkpoint_dir, cut_lineage
 from bursar.sources.snapshot import SnapshotStore
 from bursar.sources.tables import Ledger
 
@@ -49,7 +49,8 @@ def canonicalize(table: str, df: DataFrame) -> DataFrame:
 
 def validate_ledger_job(t: Ledger, store: SnapshotStore) -> DataFrame:
     """Write the violations table and the clean and flagged rows of every table apart."""
-    violations = integrity.validate_ledger(t)
+    # Materialised once: every output below is cut from the same violations.
+    violations = cut_lineage(integrity.validate_ledger(t))
     tables = {"violations": violations}
     for name, df in t.items():
         pk = PRIMARY_KEYS[name]
@@ -70,7 +71,7 @@ def build_ledger_database(t: Ledger, store: SnapshotStore) -> DataFrame:
     and the derived ``total_fee`` / ``balance``. Returns rows read, published and quarantined
     per table. The same input always publishes the same rows.
     """
-    violations = integrity.validate_ledger(t)
+    violations = cut_lineage(integrity.validate_ledger(t))
     tables = {}
     for name, df in t.items():
         pk = PRIMARY_KEYS[name]
