@@ -179,10 +179,12 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     cands = r.filter(F.col("screen").isNull() & F.col("valid")) \
         .select("due_id", "seq", "amount", "bal0")
     sizes = cands.groupBy("due_id").agg(F.count(F.lit(1)).alias("n_cand"))
-    sized = cands.join(sizes, "due_id")
-    small = _fold_small(sized.filter(F.col("n_cand") <= fold_width).drop("n_cand"))
-    large = _fold_rounds(sized.filter(F.col("n_cand") > fold_width).drop("n_cand"))
-    accepted = cut_lineage(small.unionByName(large))
+    sized = cut_lineage(cands.join(sizes, "due_id"))
+    accepted = _fold_small(sized.filter(F.col("n_cand") <= fold_width).drop("n_cand"))
+    large = sized.filter(F.col("n_cand") > fold_width).drop("n_cand")
+    if not large.isEmpty():
+        accepted = accepted.unionByName(_fold_rounds(large))
+    accepted = cut_lineage(accepted)
 
     # State right after each accepted payment.
     dinfo = due_keys.filter(F.col("n_due") == 1).select("due_id", "total_fee", "paid0")

@@ -52,14 +52,17 @@ def validate_ledger_job(t: Ledger, store: SnapshotStore) -> DataFrame:
     # Materialised once: every output below is cut from the same violations.
     violations = cut_lineage(integrity.validate_ledger(t))
     tables = {"violations": violations}
+    partitioned = {}
     for name, df in t.items():
         pk = PRIMARY_KEYS[name]
-        flagged = violations.filter(F.col("table_name") == name).select(
-            F.col("row_key").alias(pk)).distinct()
-        rows = df.distinct()
-        tables[f"{name}__clean"] = rows.join(flagged, pk, "left_anti")
-        tables[f"{name}__flagged"] = rows.join(flagged, pk, "left_semi")
-    entry = store.publish(tables, writer="validate_ledger")
+        flagged = (violations.filter(F.col("table_name") == name)
+                   .select(F.col("row_key").alias(pk)).distinct()
+                   .withColumn("flagged", F.lit(True)))
+        # One write per table; flagged and clean rows land in separate partition folders.
+        partitioned[name] = (df.distinct().join(flagged, pk, "left")
+                             .withColumn("flagged", F.coalesce("flagged", F.lit(False))))
+    entry = store.publish(tables, writer="validate_ledger",
+                          partitioned={n: (d, "flagged") for n, d in partitioned.items()})
     return store.spark.read.parquet(entry["tables"]["violations"])
 
 

@@ -388,6 +388,35 @@ SELECT program, CAST(COUNT(*) AS BIGINT) AS n FROM students
 WHERE program IS NOT NULL GROUP BY program
 """
 
+
+GPA_BOX_STATS_SQL = """
+WITH v AS (SELECT program, CAST(gpa AS DOUBLE) AS g FROM students),
+q AS (SELECT program, COUNT(g) AS n, quantile_cont(g, 0.25) AS q1,
+             quantile_cont(g, 0.5) AS median, quantile_cont(g, 0.75) AS q3
+      FROM v GROUP BY program),
+w AS (SELECT v.program,
+             MIN(g) FILTER (WHERE g >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             MAX(g) FILTER (WHERE g <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM v JOIN q ON q.program = v.program WHERE g IS NOT NULL GROUP BY v.program)
+SELECT q.program, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3, w.whisker_low,
+       w.whisker_high,
+       CAST((SELECT COUNT(*) FROM v x WHERE x.program = q.program
+             AND (x.g < w.whisker_low OR x.g > w.whisker_high)) AS BIGINT) AS outliers
+FROM q LEFT JOIN w ON w.program = q.program
+"""
+
+
+def _rupees_sql(x: str) -> str:
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE 'Rs.' || format('{{:,.0f}}', CAST({x} AS DOUBLE)) END"
+
+
+TOP_OUTSTANDING_DISPLAY_SQL = f"""
+SELECT reg_no, substr(full_name, 1, 20) AS name, replace(program, 'BS ', '') AS program,
+       semester, {_rupees_sql('bal')} AS due_amount, {_rupees_sql('late_fine')} AS late_fine,
+       {_rupees_sql('bal + late_fine')} AS total_payable, status
+FROM ({_TOP_BALANCES.format(k=15)})
+"""
+
 # Reference SQL by report name.
 REPORT_SQL = {
     "student_financial_summary": STUDENT_FINANCIAL_SUMMARY_SQL,
@@ -422,6 +451,8 @@ REPORT_SQL = {
     "payment_method_share": PAYMENT_METHOD_SHARE_SQL,
     "enrollment_matrix": ENROLLMENT_MATRIX_SQL,
     "top_outstanding": TOP_OUTSTANDING_SQL,
+    "top_outstanding_display": TOP_OUTSTANDING_DISPLAY_SQL,
+    "gpa_box_stats": GPA_BOX_STATS_SQL,
     "due_status_distribution": DUE_STATUS_DISTRIBUTION_SQL,
     "students_by_program": STUDENTS_BY_PROGRAM_SQL,
 }

@@ -92,11 +92,13 @@ class SnapshotStore:
 
     def publish(self, tables: dict[str, DataFrame], writer: str = "job",
                 batch_id: int | None = None,
-                appends: dict[str, DataFrame] | None = None) -> dict:
+                appends: dict[str, DataFrame] | None = None,
+                partitioned: dict[str, tuple[DataFrame, str]] | None = None) -> dict:
         """Write ``tables`` as a new version on top of the newest one and publish it.
 
         Tables not in ``tables`` are carried over from the previous version by reference; a
-        table in ``appends`` keeps its earlier folders and gains one with the given rows.
+        table in ``appends`` keeps its earlier folders and gains one with the given rows; a
+        table in ``partitioned`` is written split into folders by the given column.
         Returns the published log entry.
         """
         previous = self.latest()
@@ -110,6 +112,11 @@ class SnapshotStore:
             paths[name] = path
             # Count what was written, read back from the new folder.
             counts[name] = self.spark.read.parquet(path).count()
+        for name, (df, column) in (partitioned or {}).items():
+            path = f"{folder}/{name}.parquet"
+            df.write.mode("errorifexists").partitionBy(column).parquet(path)
+            paths[name] = path
+            counts[name] = self.spark.read.parquet(path).count()
         for name, df in (appends or {}).items():
             path = f"{folder}/{name}.parquet"
             df.write.mode("errorifexists").parquet(path)
