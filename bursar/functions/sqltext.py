@@ -1,6 +1,6 @@
-"""Text helpers for the reference SQL that states each report's result independently.
+"""Text helpers for the check SQL that states each report's result independently.
 
-The reference SQL runs in DuckDB, where decimal division yields a double. To round ratios
+The check SQL runs in DuckDB, where decimal division yields a double. To round ratios
 exactly, these helpers work on integers: amounts in cents as HUGEINT, rounded half away from
 zero with integer division.
 """

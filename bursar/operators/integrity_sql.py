@@ -1,4 +1,4 @@
-"""Reference SQL for the integrity checks, written for DuckDB over the raw tables.
+"""Check SQL for the integrity checks, written for DuckDB over the raw tables.
 
 The statements are spelled out from the declared rules (the same rule lists the checks read),
 one SELECT per table and rule, so that they state each check's result independently of the

@@ -1,4 +1,4 @@
-"""Reference SQL for the views, reports and dashboard tables, written for DuckDB.
+"""Check SQL for the views, reports and dashboard tables, written for DuckDB.
 
 Each constant states, over the raw tables registered under their names, what the Spark job of
 the same name returns. It is written from the report definitions in plain joins (fan-out and
@@ -417,7 +417,7 @@ SELECT reg_no, substr(full_name, 1, 20) AS name, replace(program, 'BS ', '') AS
 FROM ({_TOP_BALANCES.format(k=15)})
 """
 
-# Reference SQL by report name.
+# Check SQL by report name.
 REPORT_SQL = {
     "student_financial_summary": STUDENT_FINANCIAL_SUMMARY_SQL,
     "department_summary": DEPARTMENT_SUMMARY_SQL,

@@ -1,4 +1,4 @@
-"""Integrity checks and ledger rules against their reference SQL, plus hand-made cases."""
+"""Integrity checks and ledger rules against their check SQL, plus hand-made cases."""
 
 from __future__ import annotations
 

@@ -222,3 +222,25 @@ def test_awards_and_upsert(spark):
     assert rows[51]["student_id"] == 3 and rows[51]["awarded_amount"] is None
     again = ledger.upsert_applications(upserted, decisions)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, upserted.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["award_scholarships", "upsert_applications", "assign_ids",
+                                  "cascade_delete", "restrict_delete"])
+def test_ledger_jobs_match_reference_sql(spark, name, scale):
+    from bursar import entrypoints
+    from bursar.operators.ledger_sql import LEDGER_SQL
+    from conftest import duck_for, duck_rows, spark_rows
+    got = spark_rows(getattr(entrypoints, name)(spark, data_path(scale)))
+    expected = duck_rows(duck_for(data_path(scale)), LEDGER_SQL[name])
+    assert got == expected
+
+
+def test_posting_matches_sequential_model_on_odd_tables(spark):
+    path = data_path("odd")
+    dues, payments = read_table(spark, path, "dues"), read_table(spark, path, "payments")
+    reqs = read_table(spark, path, "payment_requests")
+    for corrected in (False, True):
+        expected = sequential_posting(_rows(dues), _rows(payments), _rows(reqs), corrected)
+        result = ledger.record_payments(dues, payments, reqs, corrected=corrected)
+        assert _post_rows(result) == expected

@@ -1,4 +1,4 @@
-"""Reports, views and dashboard tables against their reference SQL in DuckDB."""
+"""Reports, views and dashboard tables against their check SQL in DuckDB."""
 
 from __future__ import annotations
 
