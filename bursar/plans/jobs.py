@@ -48,7 +48,10 @@ def canonicalize(table: str, df: DataFrame) -> DataFrame:
 
 
 def validate_ledger_job(t: Ledger, store: SnapshotStore) -> DataFrame:
-    """Write the violations table and the clean and flagged rows of every table apart."""
+    """Write the violations table and the clean and flagged rows of every table apart.
+
+    Rows are kept as stored (repeats included); a row is flagged when its key is listed.
+    """
     # Materialised once: every output below is cut from the same violations.
     violations = cut_lineage(integrity.validate_ledger(t))
     tables = {"violations": violations}
@@ -59,7 +62,7 @@ def validate_ledger_job(t: Ledger, store: SnapshotStore) -> DataFrame:
                    .select(F.col("row_key").alias(pk)).distinct()
                    .withColumn("flagged", F.lit(True)))
         # One write per table; flagged and clean rows land in separate partition folders.
-        partitioned[name] = (df.distinct().join(flagged, pk, "left")
+        partitioned[name] = (df.join(flagged, pk, "left")
                              .withColumn("flagged", F.coalesce("flagged", F.lit(False))))
     entry = store.publish(tables, writer="validate_ledger",
                           partitioned={n: (d, "flagged") for n, d in partitioned.items()})
