@@ -175,12 +175,9 @@ def restrict_delete(spark: SparkSession, path: str, out: str | None = None) -> D
 
 def touch_updated(spark: SparkSession, path: str) -> DataFrame:
     """Stamp last_updated on the dues the late-fine run changes."""
-    t = load_ledger(spark, path)
-    new_dues, _ = ledger.apply_late_fines(t.dues, AS_OF)
-    old = t.dues
-    # Compare against the fined values with the old stamp, so only real changes count.
-    fined = new_dues.drop("last_updated").join(old.select("due_id", "last_updated"), "due_id")
-    return integrity.touch_updated(old, fined.select(*old.columns), LOAD_TIME)
+    old = read_table(spark, path, "dues")
+    new_dues, _ = ledger.apply_late_fines(old, AS_OF)
+    return integrity.touch_updated(old, new_dues, LOAD_TIME)
 
 
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -79,3 +79,13 @@ def test_touch_updated_is_null_safe(spark):
     got = {r["due_id"]: (r["changed"], r["last_updated"]) for r in
            integrity.touch_updated(old, new, now).collect()}
     assert got == {1: (True, now), 2: (False, None)}
+
+
+def test_touch_updated_marks_exactly_the_fined_dues(spark):
+    from bursar.operators import ledger
+    dues = load_ledger(spark, data_path("odd")).dues
+    _, outcome = ledger.apply_late_fines(dues)
+    touched = entrypoints.touch_updated(spark, data_path("odd"))
+    got = {r["due_id"]: r["changed"] for r in touched.collect()}
+    want = {r["due_id"]: r["changed"] for r in outcome.collect()}
+    assert got == want
