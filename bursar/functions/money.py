@@ -38,8 +38,3 @@ def mean(total: Column, count: Column, places: int, precision: int) -> Column:
     """
     return F.round(F.try_divide(total, count.cast("decimal(20,0)")), places).cast(
         f"decimal({precision},{places})")
-
-
-def round_to(value: Column, places: int, precision: int) -> Column:
-    """Round half away from zero and fix the output decimal type."""
-    return F.round(value, places).cast(f"decimal({precision},{places})")

@@ -7,7 +7,7 @@ all), independently of the Spark plans, and is used by the tests to check them.
 
 from __future__ import annotations
 
-from bursar.functions.sqltext import cents, mean, pct, ratio
+from bursar.functions.sqltext import mean, pct, ratio
 
 AS_OF = "DATE '2026-12-31'"
 
@@ -457,4 +457,3 @@ REPORT_SQL = {
     "students_by_program": STUDENTS_BY_PROGRAM_SQL,
 }
 
-__all__ = ["REPORT_SQL", "cents"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.enums import declared_order
-from bursar.functions.money import balance, mean, rate, round_to
+from bursar.functions.money import balance, mean, rate
 from bursar.operators.rollups import approved, at_least_one, awards_by_student, dues_by_student
 from bursar.plans import views
 from bursar.plans.views import DEFAULT_AS_OF
@@ -39,12 +39,6 @@ GPA_BRACKETS = [
 ]
 LOWEST_BRACKET = "Below 2.80"
 
-KPI_COLUMNS = ["total_students", "total_fees_expected", "total_fees_collected",
-               "total_outstanding", "total_fines_charged", "collection_rate_pct",
-               "total_scholarship_awarded", "fully_paid_students", "partial_students",
-               "defaulters"]
-
-
 def _kpi_row(df: DataFrame) -> DataFrame:
     return df.select(
         "total_students",
@@ -108,7 +102,7 @@ def _one_row(*rows: DataFrame) -> DataFrame:
     """Combine single-row aggregates into one row without a cartesian product.
 
     Each row is widened to the union of all columns (others NULL), the rows are stacked, and
-    ``first(..., ignorenulls)`` picks each column from the row that carries it.
+    one global aggregate takes each column from the row that carries it.
     """
     fields = {}
     for r in rows:
