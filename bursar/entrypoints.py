@@ -56,6 +56,7 @@ overdue_detail = _over_ledger(reports.overdue_detail)
 program_net_revenue = _over_ledger(reports.program_net_revenue)
 program_net_revenue_corrected = _over_ledger(reports.program_net_revenue_corrected)
 financial_summary_ranked = _over_ledger(reports.financial_summary_ranked)
+receivables_aging = _over_ledger(reports.receivables_aging)
 
 # Dashboard tables.
 applications_enriched = _over_ledger(dashboard.applications_enriched)

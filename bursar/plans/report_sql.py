@@ -417,6 +417,21 @@ SELECT reg_no, substr(full_name, 1, 20) AS name, replace(program, 'BS ', '') AS
 FROM ({_TOP_BALANCES.format(k=15)})
 """
 
+RECEIVABLES_AGING_SQL = f"""
+SELECT s.program,
+       CASE WHEN {AS_OF} - d.due_date < 0 THEN 'not due'
+            WHEN {AS_OF} - d.due_date <= 30 THEN '0-30 days'
+            WHEN {AS_OF} - d.due_date <= 60 THEN '31-60 days'
+            WHEN {AS_OF} - d.due_date <= 90 THEN '61-90 days'
+            WHEN {AS_OF} - d.due_date <= 180 THEN '91-180 days'
+            ELSE 'over 180 days' END AS age_bucket,
+       CAST(COUNT(*) AS BIGINT) AS dues,
+       CAST(SUM(d.total_fee - d.amount_paid) AS DECIMAL(21,2)) AS outstanding
+FROM students s JOIN dues d ON d.student_id = s.student_id
+WHERE d.total_fee - d.amount_paid > 0
+GROUP BY 1, 2
+"""
+
 # Check SQL by report name.
 REPORT_SQL = {
     "student_financial_summary": STUDENT_FINANCIAL_SUMMARY_SQL,
@@ -455,5 +470,6 @@ REPORT_SQL = {
     "gpa_box_stats": GPA_BOX_STATS_SQL,
     "due_status_distribution": DUE_STATUS_DISTRIBUTION_SQL,
     "students_by_program": STUDENTS_BY_PROGRAM_SQL,
+    "receivables_aging": RECEIVABLES_AGING_SQL,
 }
 

@@ -394,6 +394,38 @@ def financial_summary_ranked(t: Ledger) -> DataFrame:
         F.col("outstanding_balance").desc_nulls_last())
 
 
+# Aging buckets of owing dues by days past the due date: (largest day count, label); a due not
+# yet reached is 'not due', anything older than the last bound is the final label.
+AGING_BUCKETS = [(30, "0-30 days"), (60, "31-60 days"), (90, "61-90 days"),
+                 (180, "91-180 days")]
+OLDEST_BUCKET = "over 180 days"
+NOT_DUE = "not due"
+
+
+def receivables_aging(t: Ledger, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Owing dues (positive balance) per program and age bucket of days past the due date.
+
+    Dues are counted per (student, bucket) first, then joined to the students' programs, so
+    the join carries one row per student and bucket rather than one per due.
+    """
+    days = F.datediff(F.lit(as_of), F.col("due_date"))
+    bucket = F.when(days < 0, F.lit(NOT_DUE))
+    for bound, label in AGING_BUCKETS:
+        bucket = bucket.when(days <= bound, F.lit(label))
+    bucket = bucket.otherwise(F.lit(OLDEST_BUCKET))
+    owing = (t.dues.select("student_id", "due_date", balance().alias("bal"))
+             .filter(F.col("bal") > 0)
+             .groupBy("student_id", bucket.alias("age_bucket"))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("bal").alias("amt")))
+    order = [NOT_DUE] + [label for _, label in AGING_BUCKETS] + [OLDEST_BUCKET]
+    return (t.students.select("student_id", "program").join(owing, "student_id")
+            .groupBy("program", "age_bucket")
+            .agg(F.sum("n").alias("dues"),
+                 F.sum("amt").cast("decimal(21,2)").alias("outstanding"))
+            .orderBy(declared_order(F.col("program"), PROGRAMS), "program",
+                     declared_order(F.col("age_bucket"), order)))
+
+
 # The fifteen reports of the analytical run, by name.
 ANALYTICAL_REPORTS = {
     "financial_kpis": financial_kpis,
