@@ -48,8 +48,8 @@ class PostingResult:
 def _paid_status(old_paid: Column, amount: Column, total: Column, corrected: bool) -> Column:
     """Status after an accepted payment.
 
-    As originally defined the test counts the payment twice (old + 2 x amount); the corrected
-    rule tests the amount actually paid (old + amount).
+    The standard rule counts the payment twice (old + 2 x amount); the corrected rule tests the
+    amount actually paid (old + amount).
     """
     reached = (old_paid + amount) if corrected else (old_paid + amount + amount)
     return F.when(reached >= total, F.lit("Paid")).otherwise(F.lit("Partial"))
@@ -251,7 +251,7 @@ def apply_late_fines(dues: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                      now: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Move Unpaid and Partial dues past their due date to Overdue and fine them.
 
-    As originally defined, every such due moves into Overdue and the transition rule then sets
+    By the standard rule, every such due moves into Overdue and the transition rule then sets
     the fine to max(old fine, days x 100), whatever ``fine_per_day`` says. The corrected rule
     uses ``fine_per_day``. A NULL old fine stays NULL; Overdue dues are not fined again.
     Returns (new dues, per-due outcome: due_id, status, late_fine, changed).

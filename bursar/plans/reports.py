@@ -1,7 +1,7 @@
 """The fifteen analytical reports, plus fan-out-free variants of three of them.
 
-Reports that the original definitions compute over fanned-out joins (a student with m dues and n
-approved awards yields m x n rows) reproduce those figures by arithmetic on per-student rollups:
+Reports defined over fanned-out joins (a student with m dues and n approved awards yields
+m x n rows) reproduce those figures by arithmetic on per-student rollups:
 a due's amount counts max(n, 1) times and an award's max(m, 1) times. The product rows are never
 built, so the plans stay linear in the input and skew-safe. The ``*_corrected`` variants count
 each due and each award once.
