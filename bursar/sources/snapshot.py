@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from pyspark.sql import types as T
 from bursar.schema import LEDGER_TABLES, SCHEMAS
 from bursar.sources.tables import Ledger
 
+# Tables of one version written at the same time (each is its own Spark job).
+WRITE_THREADS = 4
+
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("tables", T.MapType(T.StringType(), T.StringType()), False),
@@ -106,22 +110,31 @@ class SnapshotStore:
         folder = f"{self.root}/versions/{version:08d}-{uuid.uuid4().hex[:12]}"
         paths = dict(previous["tables"]) if previous else {}
         counts = dict(previous["row_counts"]) if previous else {}
-        for name, df in tables.items():
+        writes = [(name, df, None, False) for name, df in tables.items()]
+        writes += [(name, df, column, False) for name, (df, column) in (partitioned or {}).items()]
+        writes += [(name, df, None, True) for name, df in (appends or {}).items()]
+
+        def write(job):
+            name, df, column, _ = job
             path = f"{folder}/{name}.parquet"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
+            out = df.write.mode("errorifexists")
+            if column:
+                out = out.partitionBy(column)
+            out.parquet(path)
             # Count what was written, read back from the new folder.
-            counts[name] = self.spark.read.parquet(path).count()
-        for name, (df, column) in (partitioned or {}).items():
-            path = f"{folder}/{name}.parquet"
-            df.write.mode("errorifexists").partitionBy(column).parquet(path)
-            paths[name] = path
-            counts[name] = self.spark.read.parquet(path).count()
-        for name, df in (appends or {}).items():
-            path = f"{folder}/{name}.parquet"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = f"{paths[name]},{path}" if name in paths else path
-            counts[name] = int(counts.get(name, 0)) + self.spark.read.parquet(path).count()
+            return path, self.spark.read.parquet(path).count()
+
+        # Independent tables are written as concurrent Spark jobs; any failure propagates
+        # before the log entry exists, so nothing partial is ever published.
+        with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(writes)))) as pool:
+            results = list(pool.map(write, writes))
+        for (name, _, _, append), (path, n) in zip(writes, results):
+            if append and name in paths:
+                paths[name] = f"{paths[name]},{path}"
+                counts[name] = int(counts.get(name, 0)) + n
+            else:
+                paths[name] = path
+                counts[name] = n
         entry = {"version": version, "tables": paths, "row_counts": counts, "writer": writer,
                  "batch_id": batch_id,
                  "published_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)}
