@@ -157,9 +157,14 @@ def post_payments(t: Ledger, requests: DataFrame, store: SnapshotStore,
     """
     result = ledger.record_payments(t.dues, t.payments, requests, as_of=as_of,
                                     corrected=corrected, fold_width=fold_width)
-    entry = store.publish({"dues": result.dues, "payments": result.payments,
-                           "payment_outcomes": result.outcomes},
-                          writer="record_payments")
+    tables = {"dues": result.dues, "payment_outcomes": result.outcomes}
+    appends = {}
+    if store.has("payments"):
+        # The store already holds the ledger's payments: add a folder of new ones.
+        appends["payments"] = result.new_payments
+    else:
+        tables["payments"] = result.payments
+    entry = store.publish(tables, writer="record_payments", appends=appends)
     return store.spark.read.parquet(entry["tables"]["payment_outcomes"]).select(
         *ledger.OUTCOME_COLUMNS)
 
@@ -172,7 +177,9 @@ def late_fines(t: Ledger, store: SnapshotStore, as_of: dt.date = DEFAULT_AS_OF,
     is the count of ``changed``.
     """
     new_dues, outcome = ledger.apply_late_fines(t.dues, as_of, fine_per_day, corrected)
-    entry = store.publish({"dues": new_dues, "late_fine_outcomes": outcome},
+    # The row count of ``changed_dues`` in the publish log is the number of dues changed.
+    entry = store.publish({"dues": new_dues, "late_fine_outcomes": outcome,
+                           "changed_dues": outcome.filter("changed").select("due_id")},
                           writer="apply_late_fines")
     return store.spark.read.parquet(entry["tables"]["late_fine_outcomes"])
 

@@ -136,3 +136,17 @@ def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale
                                    order=stream.ARRIVAL_ORDER)
     assert got == _multiset(batch.outcomes.select(*ledger.OUTCOME_COLUMNS))
     assert _multiset(store.read("dues")) == _multiset(batch.dues)
+
+
+def test_posting_job_appends_payments_to_a_stored_ledger(spark, scratch):
+    path = data_path("sf0.001")
+    t = load_ledger(spark, path)
+    store = SnapshotStore(spark, _fresh(scratch, "post"))
+    snapshot_write(store, t)
+    requests = read_table(spark, path, "payment_requests")
+    outcomes = jobs.post_payments(store.read_ledger(), requests, store)
+    accepted = outcomes.filter("outcome = 'accepted'").count()
+    assert store.read("payments").count() == t.payments.count() + accepted
+    assert len(store.latest()["tables"]["payments"].split(",")) == 2
+    changed = jobs.late_fines(store.read_ledger(), store)
+    assert store.latest()["row_counts"]["changed_dues"] == changed.filter("changed").count()
