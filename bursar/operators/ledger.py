@@ -179,10 +179,11 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     cands = r.filter(F.col("screen").isNull() & F.col("valid")) \
         .select("due_id", "seq", "amount", "bal0")
     sizes = cands.groupBy("due_id").agg(F.count(F.lit(1)).alias("n_cand"))
-    sized = cut_lineage(cands.join(sizes, "due_id"))
+    sized = cands.join(sizes, "due_id")
     accepted = _fold_small(sized.filter(F.col("n_cand") <= fold_width).drop("n_cand"))
-    large = sized.filter(F.col("n_cand") > fold_width).drop("n_cand")
-    if not large.isEmpty():
+    # Pruning rounds only when some due has more candidates than one row may hold.
+    if not sizes.filter(F.col("n_cand") > fold_width).isEmpty():
+        large = cut_lineage(sized.filter(F.col("n_cand") > fold_width).drop("n_cand"))
         accepted = accepted.unionByName(_fold_rounds(large))
     accepted = cut_lineage(accepted)
 
