@@ -221,14 +221,15 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     # New dues: the state after the last accepted payment of each due.
     final = events.groupBy("due_id").agg(
         F.max_by(F.struct("e_paid", "e_status"), F.col("seq")).alias("f"))
-    new_dues = (dues.join(final, "due_id", "left")
-                .select(*[F.when(F.col("f").isNotNull(), F.col("f.e_paid")).otherwise(
-                    F.col("amount_paid")).alias(c) if c == "amount_paid" else
-                    F.when(F.col("f").isNotNull(), F.col("f.e_status")).otherwise(
-                        F.col("status")).alias(c) if c == "status" else
-                    F.when(F.col("f").isNotNull(), F.lit(now).cast("timestamp")).otherwise(
-                        F.col("last_updated")).alias(c) if c == "last_updated" else F.col(c)
-                    for c in dues.columns]))
+    touched = F.col("f").isNotNull()
+    replaced = {
+        "amount_paid": F.when(touched, F.col("f.e_paid")).otherwise(F.col("amount_paid")),
+        "status": F.when(touched, F.col("f.e_status")).otherwise(F.col("status")),
+        "last_updated": F.when(touched, F.lit(now).cast("timestamp"))
+        .otherwise(F.col("last_updated")),
+    }
+    new_dues = dues.join(final, "due_id", "left").select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in dues.columns])
 
     # Accepted requests become payments, numbered after the largest payment id.
     start = first_payment_id
@@ -264,14 +265,15 @@ def apply_late_fines(dues: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     fined = F.when(F.col("late_fine").isNull(), F.lit(None).cast(MONEY)).otherwise(
         F.greatest(F.col("late_fine"), (days * rate_).cast(MONEY)))
     marked = dues.withColumn("changed", F.coalesce(hit, F.lit(False)))
-    new = marked.select(*[
-        F.when(F.col("changed"), F.lit("Overdue")).otherwise(F.col("status")).alias(c)
-        if c == "status" else
-        F.when(F.col("changed"), fined).otherwise(F.col("late_fine")).cast(MONEY).alias(c)
-        if c == "late_fine" else
-        F.when(F.col("changed"), F.lit(now).cast("timestamp")).otherwise(
-            F.col("last_updated")).alias(c) if c == "last_updated" else F.col(c)
-        for c in dues.columns], "changed")
+    changed = F.col("changed")
+    replaced = {
+        "status": F.when(changed, F.lit("Overdue")).otherwise(F.col("status")),
+        "late_fine": F.when(changed, fined).otherwise(F.col("late_fine")).cast(MONEY),
+        "last_updated": F.when(changed, F.lit(now).cast("timestamp"))
+        .otherwise(F.col("last_updated")),
+    }
+    new = marked.select(*[replaced.get(c, F.col(c)).alias(c) for c in dues.columns],
+                        "changed")
     outcome = new.select("due_id", "status", "late_fine", "changed")
     return new.drop("changed"), outcome
 
@@ -367,12 +369,15 @@ def upsert_applications(applications: DataFrame, decisions: DataFrame,
     existing_pairs = applications.select("student_id", "scholarship_id").distinct()
     cols = SCHEMAS["scholarship_applications"].fieldNames()
     hit = F.col("first_request").isNotNull()
-    updated = applications.join(pairs, ["student_id", "scholarship_id"], "left").select(*[
-        F.when(hit, F.lit("Approved")).otherwise(F.col("status")).alias(c) if c == "status" else
-        F.when(hit, F.lit(as_of).cast("date")).otherwise(F.col("approved_date")).alias(c)
-        if c == "approved_date" else
-        F.when(hit, F.col("award")).otherwise(F.col("awarded_amount")).cast(MONEY).alias(c)
-        if c == "awarded_amount" else F.col(c) for c in cols])
+    replaced = {
+        "status": F.when(hit, F.lit("Approved")).otherwise(F.col("status")),
+        "approved_date": F.when(hit, F.lit(as_of).cast("date"))
+        .otherwise(F.col("approved_date")),
+        "awarded_amount": F.when(hit, F.col("award")).otherwise(F.col("awarded_amount"))
+        .cast(MONEY),
+    }
+    updated = applications.join(pairs, ["student_id", "scholarship_id"], "left").select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in cols])
     fresh = pairs.join(existing_pairs, ["student_id", "scholarship_id"], "left_anti")
     start = applications.agg(F.coalesce(F.max("application_id"), F.lit(0))).first()[0] + 1
     added = dense_index(fresh, ["first_request", "student_id", "scholarship_id"],
