@@ -391,14 +391,26 @@ def upsert_applications(applications: DataFrame, decisions: DataFrame,
     return updated.unionByName(added)
 
 
+def _only(df: DataFrame, student_ids: DataFrame | list[int] | None) -> DataFrame:
+    """Rows of the given students: a list becomes an IN filter that reaches the Parquet scan;
+    a DataFrame of ids (any size) is a semi-join."""
+    if student_ids is None:
+        return df
+    if isinstance(student_ids, DataFrame):
+        return df.join(student_ids.select("student_id"), "student_id", "left_semi")
+    return df.filter(F.col("student_id").isin(list(student_ids)))
+
+
 def student_statement(students: DataFrame, dues: DataFrame, applications: DataFrame,
-                      scholarships: DataFrame, student_ids: DataFrame | None = None
-                      ) -> DataFrame:
+                      scholarships: DataFrame,
+                      student_ids: DataFrame | list[int] | None = None) -> DataFrame:
     """Statement of the given students (all when ``student_ids`` is None): profile, every due
     and every approved award; m dues and n awards give max(m,1) x max(n,1) rows."""
-    s = students.select("student_id", "reg_no", "full_name", "program", "semester", "gpa")
-    if student_ids is not None:
-        s = s.join(student_ids.select("student_id"), "student_id", "left_semi")
+    s = _only(students.select("student_id", "reg_no", "full_name", "program", "semester",
+                              "gpa"), student_ids)
+    if isinstance(student_ids, list):
+        dues = _only(dues, student_ids)
+        applications = _only(applications, student_ids)
     d = dues.select("student_id", "total_fee", "amount_paid",
                     (F.col("total_fee") - F.col("amount_paid")).alias("balance"), "late_fine",
                     "status")
@@ -415,11 +427,9 @@ def student_statement(students: DataFrame, dues: DataFrame, applications: DataFr
 
 
 def student_payment_history(payments: DataFrame,
-                            student_ids: DataFrame | None = None) -> DataFrame:
+                            student_ids: DataFrame | list[int] | None = None) -> DataFrame:
     """Payments of the given students (all when None), newest first within each student."""
-    p = payments
-    if student_ids is not None:
-        p = p.join(student_ids.select("student_id"), "student_id", "left_semi")
+    p = _only(payments, student_ids)
     return (p.select("student_id", "payment_id", "amount_paid", "payment_date",
                      "payment_method", "receipt_no")
             .orderBy("student_id", F.col("payment_date").desc_nulls_last()))

@@ -47,3 +47,17 @@ def test_unpartitioned_windows_sit_above_an_aggregate(spark, name):
             below = "\n".join(lines[i + 1:])
             assert re.search(r"HashAggregate|TakeOrderedAndProject|ObjectHashAggregate|"
                              r"SortAggregate", below), line
+
+
+def test_statement_for_listed_students_pushes_the_filter_into_the_scan(spark):
+    from bursar.operators import ledger
+    from bursar.sources.tables import load_ledger
+    t = load_ledger(spark, data_path("sf0.001"))
+    df = ledger.student_payment_history(t.payments, [100001, 100002])
+    assert re.search(r"PushedFilters: \[[^\]]*In\(student_id", plan_text(df))
+    statement = ledger.student_statement(t.students, t.dues, t.scholarship_applications,
+                                         t.scholarships, [100001])
+    assert {r["student_id"] for r in statement.collect()} == {100001}
+    everyone = ledger.student_statement(t.students, t.dues, t.scholarship_applications,
+                                        t.scholarships)
+    assert statement.count() == everyone.filter("student_id = 100001").count()
