@@ -85,8 +85,12 @@ def build_ledger_database(t: Ledger, store: SnapshotStore) -> DataFrame:
                  .groupBy("row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
                  .withColumnRenamed("row_key", pk))
         rows = df.distinct()
-        tables[name] = integrity.with_generated(
+        published = integrity.with_generated(
             name, canonicalize(name, rows.join(rules, pk, "left_anti")))
+        if "student_id" in published.columns:
+            # Files sorted by student keep narrow row-group ranges for per-student reads.
+            published = published.sortWithinPartitions("student_id")
+        tables[name] = published
         tables[f"quarantine_{name}"] = rows.join(rules, pk)
     entry = store.publish(tables, writer="build_ledger_database")
     read_counts = {name: df.count() for name, df in t.items()}
