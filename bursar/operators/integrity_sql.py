@@ -146,6 +146,20 @@ TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 TABLE_SCAN_SQL = "SELECT * FROM students"
 
+def _build_counts(table: str) -> str:
+    pk = PRIMARY_KEYS[table]
+    flagged = f"SELECT row_key FROM ({VALIDATE_LEDGER_SQL}) WHERE table_name = '{table}'"
+    return (f"SELECT '{table}' AS table_name, "
+            f"(SELECT CAST(COUNT(*) AS BIGINT) FROM {table}) AS rows_read, "
+            f"CAST(COUNT(*) FILTER (WHERE {pk} NOT IN ({flagged})) AS BIGINT) AS rows_published, "
+            f"CAST(COUNT(*) FILTER (WHERE {pk} IN ({flagged})) AS BIGINT) AS rows_quarantined "
+            f"FROM (SELECT DISTINCT * FROM {table})")
+
+
+BUILD_LEDGER_DATABASE_SQL = "\nUNION ALL\n".join(
+    _build_counts(t) for t in ["fee_structure", "scholarships", "students", "dues", "payments",
+                               "scholarship_applications"])
+
 CHECK_SQL = {
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_ranges": CHECK_RANGES_SQL,
@@ -162,4 +176,6 @@ CHECK_SQL = {
     "student_statement": STUDENT_STATEMENT_SQL,
     "table_counts": TABLE_COUNTS_SQL,
     "table_scan": TABLE_SCAN_SQL,
+    "snapshot_write": TABLE_COUNTS_SQL,
+    "build_ledger_database": BUILD_LEDGER_DATABASE_SQL,
 }

@@ -432,6 +432,22 @@ WHERE d.total_fee - d.amount_paid > 0
 GROUP BY 1, 2
 """
 
+_ANALYTICAL = ["financial_kpis", "department_collection_ranking", "top_defaulters",
+               "eligible_non_applicants", "monthly_payments_by_method",
+               "scholarship_distribution", "awardees_with_balance", "semester_collection",
+               "payment_method_breakdown", "gpa_bracket_coverage", "daily_running_total",
+               "gpa_ranking", "overdue_detail", "program_net_revenue",
+               "financial_summary_ranked"]
+
+
+def _count_of(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
+def _named_count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql})"
+
+
 # Check SQL by report name.
 REPORT_SQL = {
     "student_financial_summary": STUDENT_FINANCIAL_SUMMARY_SQL,
@@ -473,3 +489,20 @@ REPORT_SQL = {
     "receivables_aging": RECEIVABLES_AGING_SQL,
 }
 
+RUN_ANALYTICAL_REPORTS_SQL = "\nUNION ALL\n".join(
+    _count_of(name, REPORT_SQL[name]) for name in _ANALYTICAL)
+FINANCE_DASHBOARD_REFRESH_SQL = DASHBOARD_KPIS_SQL
+REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
+    [_named_count(t, f"SELECT * FROM {t}") for t in
+     ["fee_structure", "scholarships", "students", "dues", "payments",
+      "scholarship_applications"]]
+    + [_named_count(v, REPORT_SQL[v]) for v in
+       ["student_financial_summary", "department_summary", "scholarship_summary",
+        "overdue_students"]])
+
+REPORT_SQL.update({
+    "run_analytical_reports": RUN_ANALYTICAL_REPORTS_SQL,
+    "finance_dashboard_refresh": FINANCE_DASHBOARD_REFRESH_SQL,
+    "register_views": REGISTER_VIEWS_SQL,
+})
+

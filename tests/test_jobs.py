@@ -150,3 +150,16 @@ def test_posting_job_appends_payments_to_a_stored_ledger(spark, scratch):
     assert len(store.latest()["tables"]["payments"].split(",")) == 2
     changed = jobs.late_fines(store.read_ledger(), store)
     assert store.latest()["row_counts"]["changed_dues"] == changed.filter("changed").count()
+
+
+
+@pytest.mark.parametrize("name", ["run_analytical_reports", "finance_dashboard_refresh",
+                                  "register_views", "build_ledger_database", "snapshot_write"])
+def test_publishing_jobs_match_check_sql(spark, name):
+    from bursar import entrypoints
+    from bursar.operators.integrity_sql import CHECK_SQL
+    from bursar.plans.report_sql import REPORT_SQL
+    from conftest import duck_for, duck_rows, spark_rows
+    sql = {**REPORT_SQL, **CHECK_SQL}[name]
+    path = data_path("sf0.01")
+    assert spark_rows(getattr(entrypoints, name)(spark, path)) == duck_rows(duck_for(path), sql)
