@@ -146,6 +146,14 @@ TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
 
 TABLE_SCAN_SQL = "SELECT * FROM students"
 
+TOUCH_UPDATED_SQL = """
+SELECT due_id, hit AS changed,
+       CASE WHEN hit THEN TIMESTAMP '2026-12-31 00:00:00' ELSE last_updated END AS last_updated
+FROM (SELECT *, COALESCE(status IN ('Unpaid', 'Partial') AND due_date < DATE '2026-12-31',
+                         false) AS hit FROM dues)
+"""
+
+
 def _build_counts(table: str) -> str:
     pk = PRIMARY_KEYS[table]
     flagged = f"SELECT row_key FROM ({VALIDATE_LEDGER_SQL}) WHERE table_name = '{table}'"
@@ -178,4 +186,5 @@ CHECK_SQL = {
     "table_scan": TABLE_SCAN_SQL,
     "snapshot_write": TABLE_COUNTS_SQL,
     "build_ledger_database": BUILD_LEDGER_DATABASE_SQL,
+    "touch_updated": TOUCH_UPDATED_SQL,
 }
