@@ -188,6 +188,7 @@ def test_refresh_due_status_reads_stored_paid_amount(spark):
 
 
 def test_awards_and_upsert(spark):
+    # Made-up students, scheme, dues and requests for the test.
     students = spark.createDataFrame([
         (1, "R1", "A", None, None, "BS IT", "Information Technology", 1, Decimal("3.90"),
          "Male", 2024, "Active", None),
