@@ -10,12 +10,15 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bursar.session import checkpoint_dir
+
 PIECE_BYTES = 1 << 20
 
 # Odd multiplier of the substring hash and its inverse modulo 2**64.
@@ -27,6 +30,13 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the shared checkpoint folder, and reread."""
+    folder = f"{checkpoint_dir(df.sparkSession)}/{uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -73,6 +83,11 @@ class SubstringHash:
         """Hashes of the substrings [start, end); equal substrings have equal hashes."""
         return mix((self._sums[end] - self._sums[start]) * self._inverse[start])
 
+    def rolling(self, width: int) -> np.ndarray:
+        """Hashes of all substrings of ``width`` bytes, by their start."""
+        sums = self._sums
+        return mix((sums[width:] - sums[:-width]) * self._inverse[:len(sums) - width])
+
 
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column as its row offsets and its bytes."""
