@@ -28,6 +28,7 @@ SKETCH_WORDS = 16  # 64-bit words of the short bit sketch
 FLAG_BITS = 20  # hash prefixes that tell frequent shingles and candidate sets apart
 FREQUENT = 32  # documents from which on a shingle counts as frequent
 ALL_PAIRS = 8  # groups of one lane up to this size are paired fully
+BLOCK_SETS = 256  # sets of a cluster that are verified in one task
 SINGLES_BELOW = 64  # smaller sets have a lane per shingle
 
 
@@ -188,16 +189,31 @@ def _sets(wanted: np.ndarray):
     return run
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for a, b in zip(batch["found_a"], batch["found_b"]):
-            both = np.concatenate((np.frombuffer(a.as_buffer(), np.uint64),
-                                   np.frombuffer(b.as_buffer(), np.uint64)))
-            both.sort(kind="stable")
-            shared = int(np.count_nonzero(both[1:] == both[:-1]))
-            keep.append(OF_UNION * shared >= SHARED * (len(both) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """The pairs of one block whose full sets are similar enough."""
+    found = {node: np.frombuffer(value.as_buffer(), np.uint64)
+             for node, value in zip(sets["node"].to_pylist(), sets["found"])}
+    keep = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        both = np.concatenate((found[a], found[b]))
+        both.sort(kind="stable")
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        keep.append(OF_UNION * shared >= SHARED * (len(both) - shared))
+    return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """``pairs`` with a block: pairs of one cluster share it, so that a set travels once.
+    Clusters of more than ``BLOCK_SETS`` sets are parted, and a block joins two parts."""
+    clusters = connected_components(pairs)
+    sizes = clusters.groupBy("component").agg(
+        F.ceil(F.count("*") / BLOCK_SETS).alias("parts"))
+    part = clusters.join(sizes, "component").select(
+        "node", "component", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+    return (pairs.join(part.withColumnsRenamed({"node": "a", "part": "part_a"}), "a")
+            .join(part.select(F.col("node").alias("b"), F.col("part").alias("part_b")), "b")
+            .select("a", "b", F.xxhash64("component", F.least("part_a", "part_b"),
+                                         F.greatest("part_a", "part_b")).alias("block")))
 
 
 def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -220,9 +236,11 @@ def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = _flags(close.select(F.col("a").alias("node")).union(close.select("b"))
                     .select(shift.alias("prefix")))
     sets = text.mapInArrow(_sets(wanted), "node long, found binary").dropDuplicates(["node"])
-    return (close.join(sets.withColumnsRenamed({"node": "a", "found": "found_a"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "found": "found_b"}), "b")
-            .mapInArrow(_similar, "a long, b long"))
+    blocks = cut_lineage(_in_blocks(close))
+    members = blocks.select("block", F.col("a").alias("node")).union(
+        blocks.select("block", "b")).distinct().join(sets, "node")
+    return blocks.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
+        _similar, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
