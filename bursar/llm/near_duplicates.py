@@ -237,9 +237,10 @@ def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
                     .select(shift.alias("prefix")))
     sets = text.mapInArrow(_sets(wanted), "node long, found binary").dropDuplicates(["node"])
     blocks = cut_lineage(_in_blocks(close))
-    members = blocks.select("block", F.col("a").alias("node")).union(
-        blocks.select("block", "b")).distinct().join(sets, "node")
-    return blocks.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(
+    home = F.col("block").alias("home")
+    members = blocks.select(home, F.col("a").alias("node")).union(
+        blocks.select(home, "b")).distinct().join(sets, "node")
+    return blocks.groupBy("block").cogroup(members.groupBy("home")).applyInArrow(
         _similar, "a long, b long")
 
 
