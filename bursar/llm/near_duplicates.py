@@ -271,6 +271,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .alias("component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that name their group of similar texts, with all their columns.
+
+    A row with a null doc_id stays if its whole group has none.
+    """
+    leaders = near_duplicate_groups(docs).where(
+        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("__leader"))
+    return docs.join(leaders, F.col("doc_id").eqNullSafe(F.col("__leader")), "left_semi")
+
+
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
     """Group the near duplicates of the ``documents`` table."""
     return near_duplicate_groups(read_table(spark, path, "documents"))

@@ -20,7 +20,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     has none.
     """
     for _, _, bounds, data in pieces(texts):
-        hashes, rows, _ = words(bounds, data)
+        hashes, rows = words(bounds, data)
         rolled = np.zeros(len(hashes), dtype=np.uint64)
         for k in range(width):
             factor = np.uint64(_POSITION_FACTORS[k % 5] + 2 * (k // 5))

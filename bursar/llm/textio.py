@@ -119,15 +119,11 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
-def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a piece: (hash of each word with A-Z lower-cased, row bounds in words, byte starts).
-
-    A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed and
-    carriage return; it never crosses rows.
-    """
-    data = _LOWER[data]
+def word_spans(bounds: np.ndarray, data: np.ndarray, gaps: np.ndarray = _IS_SPACE) \
+        -> tuple[np.ndarray, np.ndarray]:
+    """Byte starts and ends of the words of a piece; ``gaps`` tells the bytes between words."""
     inside = np.zeros(len(data) + 1, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[:-1])
+    np.logical_not(gaps[data], out=inside[:-1])
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
     row_starts = bounds[:-1][bounds[:-1] < len(data)]
@@ -137,6 +133,15 @@ def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     stops = ~inside
     stops[row_starts] = True
     stop_at = np.flatnonzero(stops)
-    ends = stop_at[np.searchsorted(stop_at, starts, side="right")]
-    hashes = SubstringHash(data)(starts, ends)
-    return hashes, np.searchsorted(starts, bounds), starts
+    return starts, stop_at[np.searchsorted(stop_at, starts, side="right")]
+
+
+def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of a piece: the hash of each with A-Z lower-cased, and the rows' bounds in words.
+
+    A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed and
+    carriage return; it never crosses rows.
+    """
+    data = _LOWER[data]
+    starts, ends = word_spans(bounds, data)
+    return SubstringHash(data)(starts, ends), np.searchsorted(starts, bounds)
