@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from bursar.llm.textio import keyed_text, read_table, tokenizer_path
+from bursar.llm.textio import gather, keyed_text, read_table, tokenizer_path
 
 # How texts are split before merging; the pattern belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -50,13 +50,6 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate(([0], np.cumsum([len(t) for t in ordered]))))
 
 
-def _gather(values: np.ndarray, bounds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """The slices ``numbers`` of ``values``, one after the other."""
-    sizes = bounds[numbers + 1] - bounds[numbers]
-    shift = bounds[numbers] - np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64)
-    return values[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) \
         -> Iterator[tuple[int, list[str], list[tuple[int | None, np.ndarray]]]]:
     """Blocks of texts: an id, the distinct pre-tokens, and (doc_id, their numbers) per text.
@@ -142,7 +135,7 @@ def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         if len(numbers) and numbers.max() >= len(ids):
             raise RuntimeError("the input's rows came in another order when they were read again; "
                                "write them to a table first")
-        out.append(_gather(values, bounds, numbers).tobytes())
+        out.append(gather(values, bounds, numbers).tobytes())
     return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out, pa.binary())})
 
 
@@ -169,7 +162,7 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, bounds = _token_bytes(ranks)
         for batch in batches:
-            decoded = [_gather(values, bounds, np.frombuffer(ids, "<u4").astype(np.int64))
+            decoded = [gather(values, bounds, np.frombuffer(ids, "<u4").astype(np.int64))
                        .tobytes() for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["ids"], pa.array(decoded, pa.binary())],

@@ -89,6 +89,13 @@ class SubstringHash:
         return mix((sums[width:] - sums[:-width]) * self._inverse[:len(sums) - width])
 
 
+def gather(values: np.ndarray, bounds: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The slices ``numbers`` of ``values``, one after the other."""
+    sizes = bounds[numbers + 1] - bounds[numbers]
+    shift = bounds[numbers] - np.concatenate(([0], np.cumsum(sizes)[:-1])).astype(np.int64)
+    return values[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)]
+
+
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A string column as its row offsets and its bytes."""
     texts = texts.cast(pa.large_string())
@@ -136,12 +143,16 @@ def word_spans(bounds: np.ndarray, data: np.ndarray, gaps: np.ndarray = _IS_SPAC
     return starts, stop_at[np.searchsorted(stop_at, starts, side="right")]
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    return _LOWER[data]
+
+
 def words(bounds: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Words of a piece: the hash of each with A-Z lower-cased, and the rows' bounds in words.
 
     A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed and
     carriage return; it never crosses rows.
     """
-    data = _LOWER[data]
+    data = lower_ascii(data)
     starts, ends = word_spans(bounds, data)
     return SubstringHash(data)(starts, ends), np.searchsorted(starts, bounds)
