@@ -24,7 +24,7 @@ from bursar.session import cut_lineage
 
 # Similarity threshold 3/4 as integers; a pair may then differ in at most (|A| + |B|) / 7 shingles.
 SHARED, OF_UNION = 3, 4
-SKETCH_WORDS = 16  # 64-bit words of the short bit sketch
+SKETCH_BITS = 1024  # of a bit sketch; four times as many from that many shingles on, and so on
 FLAG_BITS = 20  # hash prefixes that tell frequent shingles and candidate sets apart
 FREQUENT = 32  # documents from which on a shingle counts as frequent
 ALL_PAIRS = 8  # groups of one lane up to this size are paired fully
@@ -33,15 +33,41 @@ SINGLES_BELOW = 64  # smaller sets have a lane per shingle
 
 
 def _set_id(found: np.ndarray) -> int:
+    """A hash of the set whose last six bits are its size class: sizes of similar sets differ by
+    a factor of at most 4/3, so by one class."""
     total = found.sum(dtype=np.uint64, keepdims=True) * np.uint64(31)
-    return int(mix(total + np.bitwise_xor.reduce(found)).view(np.int64)[0])
+    size_class = int(np.log(len(found)) / np.log(OF_UNION / SHARED) + 1e-9)
+    return int(mix(total + np.bitwise_xor.reduce(found)).view(np.int64)[0]) & -64 | size_class
 
 
-def _bit_sketch(found: np.ndarray) -> np.ndarray:
+def _bit_sketch(found: np.ndarray) -> bytes:
     """Parity bits: each shingle flips one bit."""
-    flips = np.bincount((found & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64),
-                        minlength=64 * SKETCH_WORDS) & 1
-    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
+    bits = SKETCH_BITS
+    while len(found) >= bits:
+        bits *= 4
+    flips = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(np.uint8)).tobytes()
+
+
+def _distances(left: list[bytes], right: list[bytes]) -> np.ndarray:
+    """Hamming distances of bit sketches; the longer of two is folded onto the shorter."""
+    out = np.zeros(len(left), dtype=np.int64)
+    sizes = np.array([(len(a), len(b)) for a, b in zip(left, right)]).reshape(-1, 2)
+    for size in np.unique(sizes, axis=0):
+        at = np.flatnonzero((sizes == size).all(axis=1))
+        short = int(size.min())
+        folded = [np.bitwise_xor.reduce(np.frombuffer(b"".join([side[i] for i in at]), np.uint8)
+                                        .reshape(len(at), -1, short), axis=1)
+                  for side in (left, right)]
+        out[at] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        far = _distances(batch["s_a"].to_pylist(), batch["s_b"].to_pylist())
+        differ = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        yield batch.select(["a", "b"]).filter(pa.array(7 * far <= differ))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,11 +77,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(found))
             ids.append(_set_id(found) if len(found) else None)
             sketches.append(_bit_sketch(found))
-        flat = np.concatenate(sketches) if sketches else np.zeros(0, np.int64)
-        sketch = pa.ListArray.from_arrays(
-            np.arange(0, len(flat) + 1, SKETCH_WORDS, dtype=np.int32), pa.array(flat))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), sketch],
+            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
+             pa.array(sketches, pa.binary())],
             ["doc_id", "n_shingles", "node", "sketch"])
 
 
@@ -149,6 +173,8 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     right.append(node[large])
     a, b = np.concatenate(left), np.concatenate(right)
     a, b = np.minimum(a, b), np.maximum(a, b)
+    alike = np.abs((a & 63) - (b & 63)) <= 1
+    a, b = a[alike], b[alike]
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     keep = (a != b) & np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[:len(a)]
@@ -225,13 +251,10 @@ def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
                   .mapInArrow(_pairs, "a long, b long").distinct())
     side = lambda s: nodes.select(*[F.col(c).alias(t) for c, t in
                                     [("node", s), ("n_shingles", f"n_{s}"), ("sketch", f"s_{s}")]])
-    distance = F.aggregate(F.zip_with("s_a", "s_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                           F.lit(0), lambda total, bits: total + bits)
     close = cut_lineage(
         candidates.join(side("a"), "a").join(side("b"), "b")
-        .where((F.least("n_a", "n_b") * OF_UNION >= F.greatest("n_a", "n_b") * SHARED)
-               & (distance * 7 <= F.col("n_a") + F.col("n_b")))
-        .select("a", "b"))
+        .where(F.least("n_a", "n_b") * OF_UNION >= F.greatest("n_a", "n_b") * SHARED)
+        .mapInArrow(_close, "a long, b long"))
     shift = F.shiftrightunsigned("node", 64 - FLAG_BITS)
     wanted = _flags(close.select(F.col("a").alias("node")).union(close.select("b"))
                     .select(shift.alias("prefix")))
@@ -256,10 +279,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     text = keyed_text(docs, "doc_id")
     described = cut_lineage(text.mapInArrow(
-        _describe, "doc_id long, n_shingles long, node long, sketch array<long>"))
+        _describe, "doc_id long, n_shingles long, node long, sketch binary"))
     nodes = described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
-        F.min("sketch").alias("sketch"))
+        F.first("sketch").alias("sketch"))
     groups = connected_components(similar_pairs(text, nodes))
     named = nodes.select("node", "first_id").join(groups, "node", "left").select(
         "node", "first_id", F.coalesce("component", "node").alias("component"))
