@@ -14,6 +14,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.llm.textio import gather, keyed_text, read_table, tokenizer_path
+from bursar.llm.word_tokens import CHUNKS
 
 # How texts are split before merging; the pattern belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 12 << 20
+BLOCK_CHARACTERS = 32 << 20
 KEPT_WORDS = 400_000
 
 
@@ -59,25 +61,44 @@ def _blocks(batches: Iterator[pa.RecordBatch]) \
     """
     import regex
 
-    split = regex.compile(PATTERN).findall
+    split, chunks = regex.compile(PATTERN).findall, CHUNKS.findall
     task = TaskContext.get().partitionId()
 
     def close() -> tuple[int, list[str], list[tuple[int | None, np.ndarray]]]:
+        # Frequent words get small numbers, which pack well.
+        words = list(numbers)
+        used = np.zeros(len(words), dtype=np.int64)
+        for _, found in texts:
+            np.add.at(used, found, 1)
+        order = np.argsort(-used, kind="stable")
+        rank = np.empty(len(words), dtype="<u4")
+        rank[order] = np.arange(len(words))
+        words = [words[i] for i in order.tolist()]
         digest = hashlib.blake2b(f"{task} {count}".encode(), digest_size=8)
-        for word in numbers:
-            digest.update(word.encode() + b"\0")
-        return int.from_bytes(digest.digest(), "little", signed=True), list(numbers), texts
+        digest.update("\0".join(words).encode())
+        return (int.from_bytes(digest.digest(), "little", signed=True), words,
+                [(doc_id, rank[found]) for doc_id, found in texts])
+
+    class Parts(dict):
+        """The numbers of each chunk's pre-tokens; no pre-token crosses chunks."""
+
+        def __missing__(self, chunk: str) -> tuple[int, ...]:
+            found = self[chunk] = tuple(numbers[w] for w in split(chunk))
+            return found
 
     numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
+    parts = Parts()
     texts, held, count = [], 0, 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             text = text.as_py()
-            texts.append((doc_id, np.array([numbers[w] for w in split(text)], dtype="<u4")))
+            texts.append((doc_id, np.fromiter(
+                chain.from_iterable(map(parts.__getitem__, chunks(text))), dtype="<u4")))
             held += len(text)
             if held >= BLOCK_CHARACTERS:
                 yield close()
                 numbers.clear()
+                parts.clear()
                 texts, held, count = [], 0, count + 1
     if texts:
         yield close()

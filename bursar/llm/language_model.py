@@ -29,7 +29,7 @@ from bursar.llm.textio import (SubstringHash, column_bytes, gather, keyed_text,
                                pieces, read_table, stored, word_spans)
 from bursar.llm.toxicity import held_out
 
-BLOCK_BYTES = 12 << 20  # texts scored together
+BLOCK_BYTES = 32 << 20  # texts scored together
 # Contexts: length in bytes (0 is the whole word so far), and whether the theme is part of it.
 CONTEXTS = ((3, False), (0, False), (3, True), (0, True))
 THEMES = 64
@@ -222,11 +222,17 @@ class Mixer:
     """Mixes the predictions for the bits of a block's words."""
 
     def __init__(self, words: pa.Array, themes: np.ndarray, code: ByteCode, table: np.ndarray):
-        slots, bits, self.bounds = _word_bits(words, themes, code)
-        self.inputs = np.stack([table[s] for s in slots], axis=1)
-        self.signs = (2 * bits - 1).astype(np.int8)
+        inputs, signs, sizes = [], [], [np.zeros(1, np.int64)]
+        for start in range(0, len(words), 20_000):
+            part = slice(start, start + 20_000)
+            slots, bits, bounds = _word_bits(words[part], themes[part], code)
+            inputs.append(np.stack([table[s] for s in slots], axis=1))
+            signs.append(2 * bits - 1)
+            sizes.append(np.diff(bounds))
+        self.bounds = np.cumsum(np.concatenate(sizes))
+        self.inputs, self.signs = np.concatenate(inputs), np.concatenate(signs)
         # Nothing, little or much is known after the word so far in the theme; and outside it.
-        word, outside = np.abs(self.inputs[:, 3].astype(np.int16)), self.inputs[:, 1] != 0
+        word, outside = np.abs(self.inputs[:, 3]), self.inputs[:, 1] != 0
         self.gates = ((word > 0).astype(np.int8) + (word > 1.5 * _SCALE) + (word > 4 * _SCALE)
                       + 4 * outside).astype(np.int8)
         self.weights = np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS), dtype=np.float32)
@@ -329,14 +335,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = keyed_text(docs, "doc_id").select("doc_id", held_out(10).alias("held_out"), "text")
-    same = Window.partitionBy("word")
+    same, in_theme = Window.partitionBy("word"), Window.partitionBy("word", "theme")
     words = stored(text.mapInArrow(_count_words, "block long, word binary, theme int, n long").select(
         "block", "word", "theme", "n", F.sum("n").over(same).alias("count"),
         (F.struct("block", "theme") == F.min(F.struct("block", "theme")).over(same))
-        .alias("first")))
+        .alias("first"), F.sum("n").over(in_theme).alias("own"),
+        (F.col("block") == F.min("block").over(in_theme)).alias("first_in_theme")))
     seen = words.where("first AND count > 0").agg(F.sum("count").alias("n"),
                                                   F.count("*").alias("v")).first()
-    learned = words.where("n > 0").groupBy("word", "theme").agg(F.sum("n").alias("count"))
+    learned = words.where("first_in_theme AND own > 0").select(
+        "word", "theme", F.col("own").alias("count"))
     texts_by_theme = np.full(THEMES, 0.5)
     for row in learned.where(F.octet_length("word") == 0).collect():  # one end per text
         texts_by_theme[row["theme"]] += row["count"]

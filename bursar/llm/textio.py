@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a new folder under the shared checkpoint folder, and reread."""
     folder = f"{checkpoint_dir(df.sparkSession)}/{uuid4().hex}"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

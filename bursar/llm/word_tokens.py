@@ -21,6 +21,9 @@ _LETTERS = r"A-Za-zÀ-ÖØ-öø-ʯ"
 _WORDS = re.compile(rf"[{_SPACE}]*+[{_LETTERS}]++(?=[\x00-\x7f]|[{_SPACE}]|\Z)"
                     rf"|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
+CHUNKS = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")  # cut before white space only
+_PLAIN = re.compile(rf" ?[{_LETTERS}]+").fullmatch
+
 
 class WordEncoder:
     """Encodes texts with the ``tokenizers`` file at ``path``; strings of special tokens in a
@@ -36,6 +39,19 @@ class WordEncoder:
         # Where the tokenizer drops white space, words are kept without it.
         self._drops_space = not self._tokenizer.encode(" \n", add_special_tokens=False).ids
         self._ids: dict[str, bytes] = {}
+        # A run of letters, with or without a blank before it, is one word to the model, which
+        # takes it in the tokenizer's own spelling of bytes.
+        self._spelling = {ord(c): self._spell(c) for c in map(chr, range(65, 0x2B0))
+                          if c.isalpha()} | {32: self._spell(" a")[:1]}
+
+    def _spell(self, text: str) -> str:
+        normal = self._tokenizer.normalizer
+        text = normal.normalize_str(text) if normal else text
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _encode_letters(self, word: str) -> bytes:
+        tokens = self._tokenizer.model.tokenize(word.translate(self._spelling))
+        return np.array([t.id for t in tokens], dtype="<u4").tobytes()
 
     def _split(self, text: str) -> list[str]:
         found = _WORDS.findall(text)
@@ -46,7 +62,12 @@ class WordEncoder:
         if len(self._ids) > KEPT_WORDS:
             self._ids.clear()
         split = [self._split(t) for t in texts]
-        missing = list({w for found in split for w in found if w not in self._ids})
+        missing = []
+        for word in {w for found in split for w in found if w not in self._ids}:
+            if _PLAIN(word):
+                self._ids[word] = self._encode_letters(word)
+            else:
+                missing.append(word)
         for start in range(0, len(missing), 10_000):
             part = missing[start:start + 10_000]
             for word, encoded in zip(part, self._tokenizer.encode_batch_fast(
