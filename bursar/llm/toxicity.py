@@ -21,7 +21,9 @@ from bursar.llm.textio import SubstringHash, pieces, read_table, word_spans
 FIT_PER_LABEL = 3000  # documents of each label that the model is fitted on
 FEATURE_BITS = 20
 PREFIX_BYTES = (5, 7)  # beginnings of a word that are features beside the word itself
-MIN_DOCUMENTS, MIN_RATIO = 3, 8.0  # when a feature marks a token of a toxic document
+# When a feature marks a token of a toxic document: how much more often, as a rate and in standard
+# deviations above chance, it must occur in toxic documents than in clean ones.
+MIN_RATIO, MIN_DEVIATIONS = 8.0, 4.0
 SPAN_PROBABILITY = 0.5
 
 _NO_LETTER = np.ones(256, dtype=bool)
@@ -130,7 +132,10 @@ def _token_labels(tokens: list[Tokens], toxic: list[np.ndarray]) -> list[np.ndar
                                            minlength=size)
     totals = np.array([sum((t == label).sum() for t in toxic) for label in (0, 1)])
     ratio = ((seen[1] + 0.5) / (totals[1] + 1)) / ((seen[0] + 0.5) / (totals[0] + 1))
-    telling = (seen[1] >= MIN_DOCUMENTS) & (ratio >= MIN_RATIO)
+    chance, found = totals[1] / totals.sum(), seen.sum(axis=0)
+    excess = seen[1] - chance * found
+    telling = (ratio >= MIN_RATIO) & (
+        excess >= MIN_DEVIATIONS * np.sqrt(found * chance * (1 - chance)) + 1e-9)
     return [telling[p.features].any(axis=0) & (np.repeat(t, np.diff(p.rows)) == 1)
             for p, t in zip(tokens, toxic)]
 
