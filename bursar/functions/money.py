@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SUM_TYPE = "decimal(20,2)"
+
 
 def fee_total(prefix: str = "") -> Column:
     """Sum of the four fee components of a fee row; NULL if any component is NULL."""
@@ -25,8 +27,9 @@ def rate(numerator: Column, denominator: Column, places: int, precision: int = 1
     """
     # A narrow literal keeps the quotient's scale high (about 14 places), so rounding to
     # ``places`` acts on the exact value rather than on an already rounded one.
+    # Sums come as decimal(38,2) or so, which would leave six places only.
     hundred = F.lit(100).cast("decimal(3,0)")
-    ratio = F.try_divide(numerator * hundred, denominator)
+    ratio = F.try_divide(numerator.cast(SUM_TYPE) * hundred, denominator.cast(SUM_TYPE))
     return F.round(ratio, places).cast(f"decimal({precision},{places})")
 
 
@@ -36,5 +39,5 @@ def mean(total: Column, count: Column, places: int, precision: int) -> Column:
     Dividing the decimal sum directly keeps about 20 places before the final rounding, where
     ``avg`` would first round to 6.
     """
-    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), places).cast(
+    return F.round(F.try_divide(total.cast(SUM_TYPE), count.cast("decimal(20,0)")), places).cast(
         f"decimal({precision},{places})")

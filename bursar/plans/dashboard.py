@@ -6,6 +6,8 @@ caller. All of them aggregate on the executors and return small frames.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,12 +138,14 @@ def gpa_box_stats(t: Ledger) -> DataFrame:
         F.percentile("g", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("w")).alias("q"))
     quart = quart.select("program", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3"))
-    fences = quart.select("program", "q1", "q3",
-                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("hi"))
+    # Quartiles of two-place values have at most four places; as decimals they give exact fences.
+    q1, q3 = F.col("q1").cast("decimal(8,4)"), F.col("q3").cast("decimal(8,4)")
+    reach = (q3 - q1) * F.lit(Decimal("1.5"))
+    fences = quart.select("program", (q1 - reach).alias("lo"), (q3 + reach).alias("hi"))
+    exact = F.col("g").cast("decimal(8,4)")
     whiskers = valued.join(fences, "program").groupBy("program").agg(
-        F.min(F.when(F.col("g") >= F.col("lo"), F.col("g"))).alias("whisker_low"),
-        F.max(F.when(F.col("g") <= F.col("hi"), F.col("g"))).alias("whisker_high"),
+        F.min(F.when(exact >= F.col("lo"), F.col("g"))).alias("whisker_low"),
+        F.max(F.when(exact <= F.col("hi"), F.col("g"))).alias("whisker_high"),
         F.first("lo").alias("lo"), F.first("hi").alias("hi"))
     outliers = (valued.join(whiskers, "program")
                 .groupBy("program")

@@ -152,6 +152,13 @@ def register_views(spark: SparkSession, t: Ledger, as_of: dt.date = DEFAULT_AS_O
 
 # ---- ledger changes ----
 
+def newest(t: Ledger, store: SnapshotStore) -> Ledger:
+    """The ledger as last published in ``store``; ``t`` only gives tables it doesn't hold yet."""
+    version = store.latest()
+    return t.replace(**{name: store.read(name, version) for name, _ in t.items()
+                        if version and name in version["tables"]})
+
+
 def post_payments(t: Ledger, requests: DataFrame, store: SnapshotStore,
                   as_of: dt.date = DEFAULT_AS_OF, corrected: bool = False,
                   fold_width: int = ledger.FOLD_WIDTH) -> DataFrame:
@@ -159,6 +166,7 @@ def post_payments(t: Ledger, requests: DataFrame, store: SnapshotStore,
 
     Returns one outcome row per request row.
     """
+    t = newest(t, store)
     result = ledger.record_payments(t.dues, t.payments, requests, as_of=as_of,
                                     corrected=corrected, fold_width=fold_width)
     tables = {"dues": result.dues, "payment_outcomes": result.outcomes}
@@ -180,6 +188,7 @@ def late_fines(t: Ledger, store: SnapshotStore, as_of: dt.date = DEFAULT_AS_OF,
     Returns one row per due (due_id, status, late_fine, changed); the number of changed dues
     is the count of ``changed``.
     """
+    t = newest(t, store)
     new_dues, outcome = ledger.apply_late_fines(t.dues, as_of, fine_per_day, corrected)
     # The row count of ``changed_dues`` in the publish log is the number of dues changed.
     entry = store.publish({"dues": new_dues, "late_fine_outcomes": outcome,
@@ -191,6 +200,7 @@ def late_fines(t: Ledger, store: SnapshotStore, as_of: dt.date = DEFAULT_AS_OF,
 def decide_awards(t: Ledger, requests: DataFrame, store: SnapshotStore,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Decide award requests, upsert approvals and publish the new applications."""
+    t = newest(t, store)
     decisions = ledger.award_scholarships(t.students, t.scholarships, t.dues, requests)
     applications = ledger.upsert_applications(t.scholarship_applications, decisions, as_of)
     entry = store.publish({"scholarship_applications": applications,
@@ -201,6 +211,7 @@ def decide_awards(t: Ledger, requests: DataFrame, store: SnapshotStore,
 
 def cascade_delete_job(t: Ledger, student_ids: DataFrame, store: SnapshotStore) -> DataFrame:
     """Delete students with everything that cascades from them; publish the four tables."""
+    t = newest(t, store)
     reduced, counts = integrity.cascade_delete(t, student_ids)
     store.publish({name: reduced.table(name)
                    for name in ["students", "payments", "scholarship_applications", "dues"]},
@@ -211,6 +222,7 @@ def cascade_delete_job(t: Ledger, student_ids: DataFrame, store: SnapshotStore)
 def restrict_delete_job(t: Ledger, table: str, ids: DataFrame,
                         store: SnapshotStore) -> DataFrame:
     """Delete unreferenced rows of ``table``; publish it; report blocked and deleted ids."""
+    t = newest(t, store)
     reduced, outcomes = integrity.restrict_delete(t, table, ids)
     entry = store.publish({table: reduced.table(table), f"{table}_delete_outcomes": outcomes},
                           writer="restrict_delete")

@@ -40,9 +40,15 @@ def seed_store(store: SnapshotStore, t: Ledger) -> dict:
 
 
 def post_batch(store: SnapshotStore, batch: DataFrame, batch_id: int,
-               as_of: dt.date = ledger.DEFAULT_AS_OF, corrected: bool = False) -> bool:
-    """Post one micro-batch and publish the result; False if it was already published."""
-    last = store.last_batch(WRITER)
+               as_of: dt.date = ledger.DEFAULT_AS_OF, corrected: bool = False,
+               stream: str = "") -> bool:
+    """Post one micro-batch and publish the result; False if it was already published.
+
+    Batch ids count within one ``stream``: another one, or one with a new checkpoint, starts at
+    0 again and must not be taken for a repetition.
+    """
+    writer = f"{WRITER}:{stream}" if stream else WRITER
+    last = store.last_batch(writer)
     if last is not None and batch_id <= last:
         return False
     current = store.latest()
@@ -51,7 +57,7 @@ def post_batch(store: SnapshotStore, batch: DataFrame, batch_id: int,
                                     batch, as_of=as_of, corrected=corrected,
                                     order=ARRIVAL_ORDER, seen_receipts=seen)
     outcomes = result.outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    store.publish({"dues": result.dues}, writer=WRITER, batch_id=batch_id,
+    store.publish({"dues": result.dues}, writer=writer, batch_id=batch_id,
                   appends={"payments": result.new_payments, "payment_outcomes": outcomes,
                            "request_receipts": result.receipts})
     return True
@@ -71,7 +77,9 @@ def start_payment_stream(spark: SparkSession, source: str, store: SnapshotStore,
                 .option("recursiveFileLookup", "true").parquet(source))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        post_batch(store, batch, batch_id, as_of, corrected)
+        # Spark keeps a stream's id in its checkpoint, across restarts.
+        stream = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+        post_batch(store, batch, batch_id, as_of, corrected, stream)
 
     writer = (requests.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))

@@ -12,7 +12,7 @@ from bursar.operators import integrity
 from bursar.operators.integrity_sql import CHECK_SQL
 from bursar.schema import SCHEMAS
 from bursar.sources.tables import load_ledger
-from conftest import data_path, duck_for, duck_rows, spark_rows
+from ledger_checks import data_path, duck_for, duck_rows, spark_rows
 
 SCALES = ["sf0.01", "odd"]
 

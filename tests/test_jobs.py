@@ -10,6 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from bursar import entrypoints
 from bursar.operators import integrity, ledger
 from bursar.plans import jobs
 from bursar.plans.reports import ANALYTICAL_REPORTS
@@ -18,7 +19,7 @@ from bursar.sources.bulk import bulk_load, render_as_text
 from bursar.sources.snapshot import SnapshotStore, snapshot_write
 from bursar.sources.tables import load_ledger, read_table
 from bursar.streaming import payments as stream
-from conftest import data_path
+from ledger_checks import data_path
 
 
 def _fresh(scratch, name):
@@ -122,7 +123,7 @@ def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale
     first = stream.start_payment_stream(spark, f"{root}/arrivals", store, checkpoint,
                                         files_per_batch=1, available_now=False)
     deadline = time.monotonic() + 300
-    while (store.last_batch(stream.WRITER) or -1) < 1 and time.monotonic() < deadline:
+    while (store.latest()["batch_id"] or -1) < 1 and time.monotonic() < deadline:
         time.sleep(0.5)
     first.stop()
     # Replaying a published batch is a no-op.
@@ -159,7 +160,19 @@ def test_publishing_jobs_match_check_sql(spark, name):
     from bursar import entrypoints
     from bursar.operators.integrity_sql import CHECK_SQL
     from bursar.plans.report_sql import REPORT_SQL
-    from conftest import duck_for, duck_rows, spark_rows
+    from ledger_checks import duck_for, duck_rows, spark_rows
     sql = {**REPORT_SQL, **CHECK_SQL}[name]
     path = data_path("sf0.01")
     assert spark_rows(getattr(entrypoints, name)(spark, path)) == duck_rows(duck_for(path), sql)
+
+
+def test_second_run_into_a_folder_posts_nothing_twice(spark, scratch):
+    out, path = _fresh(scratch, "twice"), data_path("sf0.001")
+    store = SnapshotStore(spark, out)
+    entrypoints.record_payments(spark, path, out)
+    posted = store.read("payments").count()
+    paid = store.read("dues").agg(F.sum("amount_paid")).first()[0]
+    entrypoints.record_payments(spark, path, out)
+    assert store.read("payments").count() == posted
+    entrypoints.apply_late_fines(spark, path, out)
+    assert store.read("dues").agg(F.sum("amount_paid")).first()[0] == paid

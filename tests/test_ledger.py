@@ -11,7 +11,7 @@ import pytest
 from bursar.operators import ledger
 from bursar.schema import PAYMENT_METHODS, SCHEMAS, REQUEST_SCHEMAS
 from bursar.sources.tables import read_table
-from conftest import data_path
+from ledger_checks import data_path
 
 METHODS = {m.lower() for m in PAYMENT_METHODS}
 
@@ -231,7 +231,7 @@ def test_awards_and_upsert(spark):
 def test_ledger_jobs_match_reference_sql(spark, name, scale):
     from bursar import entrypoints
     from bursar.operators.ledger_sql import LEDGER_SQL
-    from conftest import duck_for, duck_rows, spark_rows
+    from ledger_checks import duck_for, duck_rows, spark_rows
     got = spark_rows(getattr(entrypoints, name)(spark, data_path(scale)))
     expected = duck_rows(duck_for(data_path(scale)), LEDGER_SQL[name])
     assert got == expected

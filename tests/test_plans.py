@@ -10,7 +10,7 @@ import pytest
 
 from bursar import entrypoints
 from bursar.plans.report_sql import REPORT_SQL
-from conftest import data_path
+from ledger_checks import data_path
 
 
 def plan_text(df) -> str:

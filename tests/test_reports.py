@@ -6,7 +6,7 @@ import pytest
 
 from bursar import entrypoints
 from bursar.plans.report_sql import REPORT_SQL
-from conftest import data_path, duck_for, duck_rows, spark_rows
+from ledger_checks import data_path, duck_for, duck_rows, spark_rows
 
 SCALES = ["sf0.01", "odd"]
 

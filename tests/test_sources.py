@@ -7,7 +7,7 @@ import pytest
 from bursar.schema import SCHEMAS
 from bursar.sources.jdbc import jdbc_source
 from bursar.sources.tables import table_counts, table_scan, load_ledger
-from conftest import data_path
+from ledger_checks import data_path
 
 
 def test_table_scan_uses_declared_schema(spark):
