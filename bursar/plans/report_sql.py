@@ -395,9 +395,10 @@ q AS (SELECT program, COUNT(g) AS n, quantile_cont(g, 0.25) AS q1,
              quantile_cont(g, 0.5) AS median, quantile_cont(g, 0.75) AS q3
       FROM v GROUP BY program),
 w AS (SELECT v.program,
-             MIN(g) FILTER (WHERE g >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
-             MAX(g) FILTER (WHERE g <= q3 + 1.5 * (q3 - q1)) AS whisker_high
-      FROM v JOIN q ON q.program = v.program WHERE g IS NOT NULL GROUP BY v.program)
+             MIN(g) FILTER (WHERE CAST(g AS DECIMAL(8,4)) >= d1 - 1.5 * (d3 - d1)) AS whisker_low,
+             MAX(g) FILTER (WHERE CAST(g AS DECIMAL(8,4)) <= d3 + 1.5 * (d3 - d1)) AS whisker_high
+      FROM v JOIN (SELECT program, CAST(q1 AS DECIMAL(8,4)) AS d1, CAST(q3 AS DECIMAL(8,4)) AS d3
+                   FROM q) q ON q.program = v.program WHERE g IS NOT NULL GROUP BY v.program)
 SELECT q.program, CAST(q.n AS BIGINT) AS n, q.q1, q.median, q.q3, w.whisker_low,
        w.whisker_high,
        CAST((SELECT COUNT(*) FROM v x WHERE x.program = q.program
