@@ -127,7 +127,8 @@ def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale
         time.sleep(0.5)
     first.stop()
     # Replaying a published batch is a no-op.
-    assert not stream.post_batch(store, spark.createDataFrame([], t.payments.schema), 0)
+    assert not stream.post_batch(store, spark.createDataFrame([], t.payments.schema), 0,
+                                 stream=first.id)
     again = stream.start_payment_stream(spark, f"{root}/arrivals", store, checkpoint,
                                         files_per_batch=4)
     again.awaitTermination()
