@@ -6,6 +6,10 @@ differ in shingles. Similar documents differ in few shingles, hence (pigeonhole)
 filled lane among the first few: only those lanes are joined. Lane counts are fixed per size
 band, and documents near the edge of a band are sketched for both bands. Candidate pairs are
 pruned by the Hamming distance of a short bit sketch and then verified on the full sets.
+
+Where many documents share a lane, each is first compared with one of them only, which is enough
+to link a group of near copies. Members of such a lane that are still in different groups are
+then compared in blocks by their bit sketches, so no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -155,7 +159,8 @@ def _lanes(frequent: np.ndarray):
 
 def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     """Candidates of whole, sorted lane groups: all pairs of small groups; in larger ones every
-    member with one hub, which differs from lane to lane."""
+    member with one hub, which differs from lane to lane. Members of larger ones are also listed
+    by themselves, with their lane."""
     new = np.concatenate(([True], (lane[1:] != lane[:-1]) | (node[1:] != node[:-1])))
     lane, node = lane[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], lane[1:] != lane[:-1])))
@@ -169,6 +174,7 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     hub = np.repeat(starts + (lane[starts].view(np.uint64) % sizes.astype(np.uint64))
                     .astype(np.int64), sizes)
     large = size > ALL_PAIRS
+    members, shared = pa.array(node[large]), pa.array(lane[large])
     left.append(node[hub[large]])
     right.append(node[large])
     a, b = np.concatenate(left), np.concatenate(right)
@@ -178,7 +184,10 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     keep = (a != b) & np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))[:len(a)]
-    return pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([pa.array(a[keep]), members]),
+         pa.concat_arrays([pa.array(b[keep]), members]),
+         pa.concat_arrays([pa.nulls(int(keep.sum()), pa.int64()), shared])], ["a", "b", "lane"])
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,19 +251,8 @@ def _in_blocks(pairs: DataFrame) -> DataFrame:
                                          F.greatest("part_a", "part_b")).alias("block")))
 
 
-def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Verified pairs (a, b) of different shingle sets; ``nodes`` has their sizes and sketches."""
-    frequent = _flags(text.mapInArrow(_frequent_prefixes, "prefix long, n long")
-                      .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT))
-    candidates = (text.mapInArrow(_lanes(frequent), "lane long, node long")
-                  .repartition("lane").sortWithinPartitions("lane", "node")
-                  .mapInArrow(_pairs, "a long, b long").distinct())
-    side = lambda s: nodes.select(*[F.col(c).alias(t) for c, t in
-                                    [("node", s), ("n_shingles", f"n_{s}"), ("sketch", f"s_{s}")]])
-    close = cut_lineage(
-        candidates.join(side("a"), "a").join(side("b"), "b")
-        .where(F.least("n_a", "n_b") * OF_UNION >= F.greatest("n_a", "n_b") * SHARED)
-        .mapInArrow(_close, "a long, b long"))
+def _verified(text: DataFrame, close: DataFrame) -> DataFrame:
+    """The pairs of ``close`` (a, b) that are similar on their full sets."""
     shift = F.shiftrightunsigned("node", 64 - FLAG_BITS)
     wanted = _flags(close.select(F.col("a").alias("node")).union(close.select("b"))
                     .select(shift.alias("prefix")))
@@ -263,8 +261,72 @@ def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
     home = F.col("block").alias("home")
     members = blocks.select(home, F.col("a").alias("node")).union(
         blocks.select(home, "b")).distinct().join(sets, "node")
-    return blocks.groupBy("block").cogroup(members.groupBy("home")).applyInArrow(
-        _similar, "a long, b long")
+    return cut_lineage(blocks.groupBy("block").cogroup(members.groupBy("home")).applyInArrow(
+        _similar, "a long, b long"))
+
+
+def _close_across(members: pa.Table) -> pa.Table:
+    """Pairs of one block that are in different groups and close by size and bit sketch."""
+    sketches = [np.frombuffer(s, np.uint64) for s in members["sketch"].to_pylist()]
+    short = min(map(len, sketches))
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, short)) for s in sketches])
+    node, size, component, part = (
+        members[c].to_numpy() for c in ("node", "n_shingles", "component", "part"))
+    within = part.min() == part.max()  # else the block compares two parts with each other
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(len(node) - 1):
+        others = slice(i + 1, None)
+        at = i + 1 + np.flatnonzero(
+            (component[others] != component[i]) & (within | (part[others] != part[i]))
+            & (np.minimum(size[others], size[i]) * OF_UNION
+               >= np.maximum(size[others], size[i]) * SHARED))
+        far = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        at = at[7 * far <= size[at] + size[i]]
+        left.append(np.minimum(node[at], node[i]))
+        right.append(np.maximum(node[at], node[i]))
+    return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
+
+
+def _across_groups(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Close pairs between members of one lane (``shared``: lane, node) that ``links`` leave in
+    different groups. Only members of about the same size meet, in blocks of bounded size."""
+    groups = connected_components(links)
+    # Sizes of similar sets differ by one class at most.
+    own = F.col("node").bitwiseAND(63)
+    members = shared.distinct().join(groups, "node", "left").select(
+        "lane", "node", F.coalesce("component", "node").alias("component"),
+        F.explode(F.array(own, own + 1)).alias("level"))
+    mixed = (members.groupBy("lane", "level")
+             .agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"),
+                  (F.min("component") < F.max("component")).alias("mixed"))
+             .where("mixed").drop("mixed"))
+    dealt = members.join(mixed, ["lane", "level"]).withColumn(
+        "part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    block = F.xxhash64("lane", "level", F.least("part", "other"), F.greatest("part", "other"))
+    return (dealt.select(block.alias("block"), "node", "component", "part")
+            .join(nodes.select("node", "n_shingles", "sketch"), "node")
+            .groupBy("block").applyInArrow(_close_across, "a long, b long").distinct())
+
+
+def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Verified pairs (a, b) of different shingle sets, enough of them to link every group;
+    ``nodes`` has the sets' sizes and sketches."""
+    frequent = _flags(text.mapInArrow(_frequent_prefixes, "prefix long, n long")
+                      .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT))
+    met = cut_lineage(text.mapInArrow(_lanes(frequent), "lane long, node long")
+                      .repartition("lane").sortWithinPartitions("lane", "node")
+                      .mapInArrow(_pairs, "a long, b long, lane long"))
+    candidates = met.where("lane IS NULL").select("a", "b").distinct()
+    side = lambda s: nodes.select(*[F.col(c).alias(t) for c, t in
+                                    [("node", s), ("n_shingles", f"n_{s}"), ("sketch", f"s_{s}")]])
+    links = _verified(text, cut_lineage(
+        candidates.join(side("a"), "a").join(side("b"), "b")
+        .where(F.least("n_a", "n_b") * OF_UNION >= F.greatest("n_a", "n_b") * SHARED)
+        .mapInArrow(_close, "a long, b long")))
+    shared = met.where("lane IS NOT NULL").select("lane", F.col("a").alias("node"))
+    missed = cut_lineage(_across_groups(shared, nodes, links))
+    return links if missed.isEmpty() else links.union(_verified(text, missed))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -273,9 +335,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_shingles (distinct five-word shingles of the lower-cased text) and
     component_id, the smallest doc_id reachable over links of similarity 0.75 or more. Texts
     with the same shingles are linked. A null, empty or blank text has no shingles and only
-    itself as group; a null doc_id never names a group. Repeated rows stay. Members of a lane
-    shared by more than ``ALL_PAIRS`` different texts are compared with one hub per lane instead
-    of with each other; similar texts share many lanes with different hubs.
+    itself as group; a null doc_id never names a group. Repeated rows stay.
     """
     text = keyed_text(docs, "doc_id")
     described = cut_lineage(text.mapInArrow(
