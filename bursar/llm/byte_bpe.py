@@ -52,6 +52,10 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate(([0], np.cumsum([len(t) for t in ordered]))))
 
 
+class _WhiteSpaceRun(Exception):
+    """A blank is followed by more white space, which pre-tokens may span."""
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) \
         -> Iterator[tuple[int, list[str], list[tuple[int | None, np.ndarray]]]]:
     """Blocks of texts: an id, the distinct pre-tokens, and (doc_id, their numbers) per text.
@@ -79,26 +83,49 @@ def _blocks(batches: Iterator[pa.RecordBatch]) \
         return (int.from_bytes(digest.digest(), "little", signed=True), words,
                 [(doc_id, rank[found]) for doc_id, found in texts])
 
-    class Parts(dict):
+    class Chunks(dict):
         """The numbers of each chunk's pre-tokens; no pre-token crosses chunks."""
 
         def __missing__(self, chunk: str) -> tuple[int, ...]:
             found = self[chunk] = tuple(numbers[w] for w in split(chunk))
             return found
 
+    class AfterBlank(dict):
+        """The same for what follows a blank up to the next one."""
+
+        def __missing__(self, word: str) -> tuple[int, ...]:
+            if word.isalpha():
+                found = (numbers[f" {word}"],)
+            elif word[:-1].isalpha() and word[-1] in ".,;:!?":
+                found = (numbers[f" {word[:-1]}"], numbers[word[-1]])
+            elif not word or word[0].isspace():
+                raise _WhiteSpaceRun
+            else:
+                found = tuple(numbers[w] for w in split(f" {word}"))
+            self[word] = found
+            return found
+
+    def numbered(text: str) -> np.ndarray:
+        first, *others = text.split(" ")
+        try:
+            found = [parts[first], *map(after_blank.__getitem__, others)]
+        except _WhiteSpaceRun:
+            found = map(parts.__getitem__, chunks(text))
+        return np.fromiter(chain.from_iterable(found), dtype="<u4")
+
     numbers: defaultdict[str, int] = defaultdict(lambda: len(numbers))
-    parts = Parts()
+    parts, after_blank = Chunks(), AfterBlank()
     texts, held, count = [], 0, 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
             text = text.as_py()
-            texts.append((doc_id, np.fromiter(
-                chain.from_iterable(map(parts.__getitem__, chunks(text))), dtype="<u4")))
+            texts.append((doc_id, numbered(text)))
             held += len(text)
             if held >= BLOCK_CHARACTERS:
                 yield close()
                 numbers.clear()
                 parts.clear()
+                after_blank.clear()
                 texts, held, count = [], 0, count + 1
     if texts:
         yield close()
