@@ -230,37 +230,77 @@ class Mixer:
             signs.append(2 * bits - 1)
             sizes.append(np.diff(bounds))
         self.bounds = np.cumsum(np.concatenate(sizes))
-        self.inputs, self.signs = np.concatenate(inputs), np.concatenate(signs)
+        inputs = np.concatenate(inputs)
         # Nothing, little or much is known after the word so far in the theme; and outside it.
-        word, outside = np.abs(self.inputs[:, 3]), self.inputs[:, 1] != 0
+        word, outside = np.abs(inputs[:, 3]), inputs[:, 1] != 0
         self.gates = ((word > 0).astype(np.int8) + (word > 1.5 * _SCALE) + (word > 4 * _SCALE)
                       + 4 * outside).astype(np.int8)
+        # Positive where a prediction favours the bit that comes.
+        inputs *= np.concatenate(signs)[:, None]
+        self.inputs = inputs.view(f"V{len(CONTEXTS)}").ravel()
         self.weights = np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS), dtype=np.float32)
-
-    def score(self, words: np.ndarray) -> tuple[float, np.ndarray]:
-        """Natural log probability of a text's words, and the weights as refined by it."""
-        weights, total = self.weights.copy(), 0.0
-        for start in range(0, len(words), STRETCH_WORDS):
-            # Within a stretch equal words have equal probabilities.
-            part, times = np.unique(words[start:start + STRETCH_WORDS], return_counts=True)
-            sizes = self.bounds[part + 1] - self.bounds[part]
-            at = gather_places(self.bounds, part, sizes)
-            times = np.repeat(times.astype(np.float32), sizes)
-            inputs = self.inputs[at].astype(np.float32)
-            inputs *= (self.signs[at] / np.float32(_SCALE))[:, None]
-            gate = self.gates[at]
-            margin = np.einsum("ij,ij->i", inputs, weights[gate])
-            surprise = np.exp(-np.clip(margin, -15, 15))
-            total -= float(np.log1p(surprise) @ times)
+        self._first = np.zeros(0)
+
+    def _predict(self, at: np.ndarray, weights: np.ndarray) \
+            -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Bits ``at`` ordered by gate: the order, the gates' bounds, inputs, and surprise (the
+        odds against the bit that comes)."""
+        gates = self.gates[at]
+        order = np.argsort(gates, kind="stable")
+        ends = np.concatenate(([0], np.cumsum(np.bincount(gates, minlength=GATES))))
+        inputs = self.inputs[at[order]].view(np.int8).reshape(-1, len(CONTEXTS)).astype(np.float32)
+        inputs /= np.float32(_SCALE)
+        margin = np.concatenate([inputs[a:b] @ w for a, b, w in zip(ends[:-1], ends[1:], weights)])
+        return order, ends, inputs, np.exp(-np.clip(margin, -15, 15))
+
+    def _stretch(self, words: np.ndarray, weights: np.ndarray, refine: bool) \
+            -> tuple[float, np.ndarray]:
+        """Natural log probability of a stretch of words, and the weights, refined by it if wanted.
+
+        Within a stretch equal words have equal probabilities.
+        """
+        part, times = np.unique(words, return_counts=True)
+        sizes = self.bounds[part + 1] - self.bounds[part]
+        order, ends, inputs, surprise = self._predict(gather_places(self.bounds, part, sizes),
+                                                      weights)
+        times = np.repeat(times.astype(np.float32), sizes)[order]
+        total = -float(np.log1p(surprise) @ times)
+        if refine:
             error = surprise / (1 + surprise)
-            pull, curve = inputs * (error * times)[:, None], inputs * inputs
-            curve *= (error * (1 - error) * times)[:, None]
-            for g in range(GATES):
-                own = gate == g
-                weights[g] += 0.4 * pull[own].sum(axis=0) / (curve[own].sum(axis=0) * len(CONTEXTS)
-                                                             + 50)
+            pull, curve = error * times, error * (1 - error) * times
+            weights = weights.copy()
+            for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
+                own = inputs[a:b]
+                weights[g] += 0.4 * (pull[a:b] @ own) / (
+                    (curve[a:b] @ (own * own)) * len(CONTEXTS) + 50)
         return total, weights
 
+    def warm_up(self, texts: list[np.ndarray]) -> None:
+        """Set the weights that every text starts with, and each word's probability by them."""
+        for words in texts:
+            for start in range(0, len(words), STRETCH_WORDS):
+                self.weights = self._stretch(words[start:start + STRETCH_WORDS], self.weights,
+                                             refine=True)[1]
+        first = []
+        for start in range(0, len(self.bounds) - 1, 20_000):
+            bounds = self.bounds[start:start + 20_001]
+            order, _, _, surprise = self._predict(np.arange(bounds[0], bounds[-1]), self.weights)
+            costs = np.empty(len(order))
+            costs[order] = np.log1p(surprise)
+            first.append(-np.add.reduceat(costs, bounds[:-1] - bounds[0]))
+        self._first = np.concatenate(first)
+
+    def score(self, words: np.ndarray) -> float:
+        """Natural log probability of a text's words; the weights are refined along the text."""
+        if len(words) <= STRETCH_WORDS:
+            return float(self._first[words].sum())
+        weights, total = self.weights, 0.0
+        for start in range(0, len(words), STRETCH_WORDS):
+            chance, weights = self._stretch(words[start:start + STRETCH_WORDS], weights,
+                                            refine=start + STRETCH_WORDS < len(words))
+            total += chance
+        return total
+
 
 def gather_places(bounds: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Places of the slices ``numbers``, one slice after the other."""
@@ -296,9 +336,8 @@ def _score_block(code: ByteCode, table, theme_logs: np.ndarray):
             lists += [np.append(numbers[a:b], end) for a, b, end in zip(
                 rows[:-1].tolist(), rows[1:].tolist(), ends.tolist())]
             chances.append(theme_logs[own])
-        for numbers in [n for n, own in zip(lists, learn) if own][:WARM_TEXTS]:
-            mixer.weights = mixer.score(numbers)[1]
-        scores = np.concatenate(chances) + [mixer.score(n)[0] / np.log(10) for n in lists]
+        mixer.warm_up([n for n, own in zip(lists, learn) if own][:WARM_TEXTS])
+        scores = np.concatenate(chances) + [mixer.score(n) / np.log(10) for n in lists]
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"],
             "n_tokens": pa.array([len(n) for n in lists], pa.int64()),
