@@ -243,12 +243,12 @@ def award_scholarships(spark: SparkSession, path: str, out: str | None = None) -
                               jobs.store_for(spark, out, "awards"), AS_OF)
 
 
-def upsert_applications(spark: SparkSession, path: str) -> DataFrame:
-    """The applications after upserting the approvals of every award request."""
-    t = load_ledger(spark, path)
-    decisions = ledger.award_scholarships(t.students, t.scholarships, t.dues,
-                                          read_table(spark, path, "award_requests"))
-    return ledger.upsert_applications(t.scholarship_applications, decisions, AS_OF)
+def upsert_applications(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The applications as published after upserting the approvals of every award request."""
+    store = jobs.store_for(spark, out, "applications")
+    jobs.decide_awards(load_ledger(spark, path), read_table(spark, path, "award_requests"), store,
+                       AS_OF)
+    return store.read("scholarship_applications", store.latest())
 
 
 def student_statement(spark: SparkSession, path: str) -> DataFrame:
