@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from bursar.llm.textio import read_table, stored
 
 NEIGHBOURS = 20  # returned per query
-DEGREE = 32  # neighbours a node keeps
+DEGREE = 64  # neighbours a node keeps
 PROJECTIONS, BLOCK = 3, 256
-DESCENT_ROUNDS = 7
+DESCENT_ROUNDS = 4
 MEETING = 32  # callers that meet at a node in one group
 OFFERS = 16  # best new neighbours a node is offered per meeting
-SEARCH_ROUNDS = 3
+SEARCH_ROUNDS = 2
+SEARCH_WIDTH = 64  # best nodes a query keeps and goes on from
 _EDGES = "node long, other long, score float"
 
 
@@ -33,6 +34,23 @@ def _matrix(vectors: pa.Array, kind: type = np.float32) -> np.ndarray:
     return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1).astype(kind)
 
 
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors with the upper half of every number's bits, rounded: enough to tell neighbours, and
+    half as much to shuffle. Searches score whole vectors."""
+    for batch in batches:
+        bits = [np.frombuffer(v, np.uint32) for v in batch["vector"].to_pylist()]
+        short = [((b + np.uint32(0x8000)) >> np.uint32(16)).astype(np.uint16).tobytes()
+                 for b in bits]
+        yield pa.RecordBatch.from_arrays([batch["node"], pa.array(short, pa.binary())],
+                                         ["node", "vector"])
+
+
+def _short_matrix(vectors: pa.Array) -> np.ndarray:
+    rows = vectors.to_pylist()
+    bits = np.frombuffer(b"".join(rows), np.uint16).reshape(len(rows), -1)
+    return (bits.astype(np.uint32) << np.uint32(16)).view(np.float32)
+
+
 def _usable(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     """Ids and bytes of the vectors that take part."""
     for vec_id, vector in zip(batch["vec_id"].to_pylist(), batch["embedding"].to_pylist()):
@@ -100,7 +118,7 @@ def _project(seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                vectors = _matrix(batch["vector"])
+                vectors = _short_matrix(batch["vector"])
                 line = np.random.default_rng(seed).normal(size=vectors.shape[1])
                 yield pa.RecordBatch.from_arrays(
                     [batch["node"], batch["vector"], pa.array(vectors @ line)],
@@ -114,7 +132,7 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for start in range(0, len(batch), BLOCK):
             part = batch.slice(start, BLOCK)
             if len(part) > 1:
-                parts.append(_edges(part["node"].to_numpy(), _matrix(part["vector"]),
+                parts.append(_edges(part["node"].to_numpy(), _short_matrix(part["vector"]),
                                     np.full(len(part), -np.inf), DEGREE))
         yield _edge_batch(parts)
 
@@ -144,7 +162,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(bounds) < 2:
             continue
         nodes, floors = table["node"].to_numpy(), table["floor"].to_numpy()
-        vectors = _matrix(table["vector"].slice(0, bounds[-1]))
+        vectors = _short_matrix(table["vector"].slice(0, bounds[-1]))
         yield _edge_batch([_edges(nodes[a:b], vectors[a:b], floors[a:b], OFFERS)
                            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
                            if b > a + 1])
@@ -152,6 +170,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """NN-descent over ``nodes`` (node, vector): node, near (score, other) and floor."""
+    nodes = stored(nodes.select("node", "vector").mapInArrow(_shorten, "node long, vector binary"))
     edges = None
     for seed in range(PROJECTIONS):
         found = (nodes.select("node", "vector")
@@ -204,7 +223,7 @@ def search_graph(starts: DataFrame, nodes: DataFrame, graph: DataFrame) -> DataF
                   .mapInArrow(_score, "query long, node long, score double"))
         best = stored(scored.groupBy("query").agg(F.slice(F.sort_array(
             F.collect_list(F.struct("score", (-F.col("node")).alias("minus"))), asc=False),
-            1, 2 * DEGREE).alias("near")))
+            1, SEARCH_WIDTH).alias("near")))
         reached = best.select("query", F.explode("near").alias("n")).select(
             "query", (-F.col("n.minus")).alias("node"))
     return best.select("query", F.explode("near").alias("n")).select(
