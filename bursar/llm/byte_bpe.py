@@ -52,6 +52,16 @@ def _token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate(([0], np.cumsum([len(t) for t in ordered]))))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compressed, low and high bytes apart."""
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 class _WhiteSpaceRun(Exception):
     """A blank is followed by more white space, which pre-tokens may span."""
 
@@ -143,47 +153,56 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, _, texts in _blocks(batches):
-        # Low and high bytes apart compress better.
-        packed = [zlib.compress(n.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for _, n in texts]
+        packed = [_packed(n) for _, n in texts]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(texts), block)), pa.array([d for d, _ in texts], pa.int64()),
              pa.array(packed, pa.binary())], ["block", "doc_id", "positions"])
 
 
 def _encode(ranks: str):
+    """Encode words, and give the ids of a batch back in one row for each block: the words'
+    numbers, how many ids each has, and the ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoding(ranks).encode_ordinary
-        known: dict[str, bytes] = {}
+        known: dict[str, list[int]] = {}
         for batch in batches:
             if len(known) > KEPT_WORDS:
                 known.clear()
-            out = []
+            found = []
             for word in batch["word"].to_pylist():
                 ids = known.get(word)
                 if ids is None:
-                    ids = known[word] = np.array(encode(word), dtype="<u4").tobytes()
-                out.append(ids)
+                    ids = known[word] = encode(word)
+                found.append(ids)
+            blocks, numbers = batch["word_block"].to_numpy(), batch["number"].to_numpy()
+            order = np.argsort(blocks, kind="stable")
+            own, first = np.unique(blocks[order], return_index=True)
+            rows = []
+            for part in np.split(order, first[1:]) if len(own) else []:
+                ids = [found[i] for i in part.tolist()]
+                rows.append([_packed(np.array(column, dtype="<u4")) for column in (
+                    numbers[part], [len(i) for i in ids], list(chain.from_iterable(ids)))])
             yield pa.RecordBatch.from_arrays(
-                [batch["word_block"], batch["number"], pa.array(out, pa.binary())],
-                ["word_block", "number", "ids"])
+                [pa.array(own, pa.int64()),
+                 *[pa.array([row[c] for row in rows], pa.binary()) for c in range(3)]],
+                ["word_block", "numbers", "sizes", "ids"])
     return run
 
 
 def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    order = np.argsort(words["number"].to_numpy())
-    ids = words["ids"].combine_chunks().take(pa.array(order)) if len(words) else \
-        pa.array([], pa.binary())
-    bounds = np.concatenate(([0], np.cumsum([len(i) // 4 for i in ids.to_pylist()]))).astype(
-        np.int64)
-    values = np.frombuffer(b"".join(ids.to_pylist()), "<u4")
+    numbers, sizes, values = (
+        np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, words[c].to_pylist())])
+        for c in ("numbers", "sizes", "ids"))
+    order = np.argsort(numbers)
+    values = gather(values, np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), order)
+    bounds = np.concatenate(([0], np.cumsum(sizes[order], dtype=np.int64)))
     out = []
     for packed in texts["positions"].to_pylist():
-        planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-        numbers = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-        if len(numbers) and numbers.max() >= len(ids):
+        places = _unpacked(packed).astype(np.int64)
+        if len(places) and places.max() >= len(order):
             raise RuntimeError("the input's rows came in another order when they were read again; "
                                "write them to a table first")
-        out.append(gather(values, bounds, numbers).tobytes())
+        out.append(gather(values, bounds, places).tobytes())
     return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out, pa.binary())})
 
 
@@ -197,7 +216,8 @@ def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
     text = keyed_text(docs, "doc_id")
     words = (text.mapInArrow(_words, "word_block long, word string, number int")
              .repartition("word")
-             .mapInArrow(_encode(ranks), "word_block long, number int, ids binary"))
+             .mapInArrow(_encode(ranks), "word_block long, numbers binary, sizes binary, "
+                                  "ids binary"))
     positions = text.mapInArrow(_positions, "block long, doc_id long, positions binary")
     return positions.groupBy("block").cogroup(words.groupBy("word_block")).applyInArrow(
         lambda texts, found: _assemble(texts, found) if len(texts) else
