@@ -65,6 +65,20 @@ def test_cascade_and_restrict_delete_counts(spark):
         kept.scholarships.scholarship_id.isin(list(deleted) or [-1])).count() == 0
 
 
+def test_rows_that_differ_in_microseconds_are_no_repeats(spark):
+    # Made-up dues: id 1 has two versions a microsecond apart, id 2 is one row stored twice.
+    def due(due_id, fee_id, microsecond):
+        return (due_id, 1, fee_id, Decimal("1"), Decimal("0"), dt.date(2026, 1, 1), None, "Unpaid",
+                dt.datetime(2026, 1, 2, 3, 4, 5, microsecond))
+
+    dues = spark.createDataFrame([due(1, 1, 7001), due(1, 1, 7002), due(2, 2, 0), due(2, 2, 0)],
+                                 SCHEMAS["dues"])
+    t = load_ledger(spark, data_path("sf0.01")).replace(dues=dues)
+    found = integrity.check_unique(t).where("table_name = 'dues'").collect()
+    assert ("unique:due_id", 1) in {(r["rule"], r["row_key"]) for r in found}
+    assert {r["row_key"] for r in found} == {1}
+
+
 def test_touch_updated_is_null_safe(spark):
     # Made-up versions of two dues: one changes NULL to a value, one is untouched.
     old = spark.createDataFrame([
