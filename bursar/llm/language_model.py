@@ -6,7 +6,7 @@ the whole word so far, each with and without the text's theme. The theme is give
 most frequent short word, in effect its language; its own probability is part of the score. A
 context's prediction comes from a hashed table of bit counts gathered
 from all training texts. The predictions are mixed in the logistic domain by weights that are
-gated by how much the longer contexts know and refined from stretch to stretch of the text being scored.
+gated by how much the longer contexts know and refined every few words along the text being scored.
 
 Contexts don't reach across words, so what the tables say about a word is worked out once per
 block of texts; only the mixing follows each text.
@@ -36,7 +36,10 @@ THEMES = 64
 SLOT_BITS = 22  # slots per context: with one byte each, this fixes the size of the broadcast
 PARTS = 256  # in which tables travel
 GATES = 8  # weight sets, by how much the longer contexts know
-STRETCH_WORDS = 1024  # words between two refinements of the weights
+STRETCH_WORDS = 1024  # words between two refinements of the first weights
+STEP_WORDS = 32  # words between two refinements along a text
+RATE, CAUTION = 0.4, 50  # of a refinement: share of a full step, and evidence for the old weights
+TOGETHER = 256  # texts scored side by side
 WARM_TEXTS = 40  # training texts of a block that set its first weights
 _SCALE = 16.0
 _SPACE = 0x20
@@ -239,7 +242,6 @@ class Mixer:
         inputs *= np.concatenate(signs)[:, None]
         self.inputs = inputs.view(f"V{len(CONTEXTS)}").ravel()
         self.weights = np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS), dtype=np.float32)
-        self._first = np.zeros(0)
 
     def _predict(self, at: np.ndarray, weights: np.ndarray) \
             -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -276,30 +278,48 @@ class Mixer:
         return total, weights
 
     def warm_up(self, texts: list[np.ndarray]) -> None:
-        """Set the weights that every text starts with, and each word's probability by them."""
+        """Set the weights that every text starts with."""
         for words in texts:
             for start in range(0, len(words), STRETCH_WORDS):
                 self.weights = self._stretch(words[start:start + STRETCH_WORDS], self.weights,
                                              refine=True)[1]
-        first = []
-        for start in range(0, len(self.bounds) - 1, 20_000):
-            bounds = self.bounds[start:start + 20_001]
-            order, _, _, surprise = self._predict(np.arange(bounds[0], bounds[-1]), self.weights)
-            costs = np.empty(len(order))
-            costs[order] = np.log1p(surprise)
-            first.append(-np.add.reduceat(costs, bounds[:-1] - bounds[0]))
-        self._first = np.concatenate(first)
-
-    def score(self, words: np.ndarray) -> float:
-        """Natural log probability of a text's words; the weights are refined along the text."""
-        if len(words) <= STRETCH_WORDS:
-            return float(self._first[words].sum())
-        weights, total = self.weights, 0.0
-        for start in range(0, len(words), STRETCH_WORDS):
-            chance, weights = self._stretch(words[start:start + STRETCH_WORDS], weights,
-                                            refine=start + STRETCH_WORDS < len(words))
-            total += chance
-        return total
+
+    def score(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Natural log probabilities of texts, given as numbers of their words."""
+        sizes = np.array([len(t) for t in texts])
+        order, scores = np.argsort(sizes, kind="stable"), np.zeros(len(texts))
+        for start in range(0, len(order), TOGETHER):
+            part = order[start:start + TOGETHER]
+            scores[part] = self._follow([texts[i] for i in part], sizes[part])
+        return scores
+
+    def _follow(self, texts: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+        """Score texts, shortest first, side by side; each refines weights of its own."""
+        weights = np.tile(self.weights, (len(texts), 1))
+        scores = np.zeros(len(texts))
+        for start in range(0, int(sizes[-1]), STEP_WORDS):
+            first = int(np.searchsorted(sizes, start, side="right"))  # shorter texts have ended
+            parts = [t[start:start + STEP_WORDS] for t in texts[first:]]
+            words = np.concatenate(parts)
+            bits = self.bounds[words + 1] - self.bounds[words]
+            at = gather_places(self.bounds, words, bits)
+            begins = np.cumsum([0] + [len(p) for p in parts[:-1]])
+            bits = np.add.reduceat(bits, begins)
+            own = np.repeat(np.arange(first, len(texts)) * GATES, bits) + self.gates[at]
+            inputs = self.inputs[at].view(np.int8).reshape(-1, len(CONTEXTS)).astype(np.float32)
+            inputs /= np.float32(_SCALE)
+            margin = np.einsum("ij,ij->i", inputs, weights[own])
+            surprise = np.exp(-np.clip(margin, -15, 15))  # the odds against the bit that comes
+            scores[first:] -= np.add.reduceat(np.log1p(surprise), np.cumsum(bits) - bits,
+                                              dtype=np.float64)
+            if start + STEP_WORDS < sizes[-1]:
+                error = surprise / (1 + surprise)
+                curve = np.bincount(own, error * (1 - error) * np.einsum("ij,ij->i", inputs, inputs),
+                                    len(weights))
+                for number, column in enumerate(inputs.T):
+                    weights[:, number] += RATE * np.bincount(own, error * column, len(weights)) / (
+                        curve + CAUTION)
+        return scores
 
 
 def gather_places(bounds: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -337,7 +357,7 @@ def _score_block(code: ByteCode, table, theme_logs: np.ndarray):
                 rows[:-1].tolist(), rows[1:].tolist(), ends.tolist())]
             chances.append(theme_logs[own])
         mixer.warm_up([n for n, own in zip(lists, learn) if own][:WARM_TEXTS])
-        scores = np.concatenate(chances) + [mixer.score(n) / np.log(10) for n in lists]
+        scores = np.concatenate(chances) + mixer.score(lists) / np.log(10)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"],
             "n_tokens": pa.array([len(n) for n in lists], pa.int64()),
