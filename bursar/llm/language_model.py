@@ -36,11 +36,10 @@ THEMES = 64
 SLOT_BITS = 22  # slots per context: with one byte each, this fixes the size of the broadcast
 PARTS = 256  # in which tables travel
 GATES = 8  # weight sets, by how much the longer contexts know
-STRETCH_WORDS = 1024  # words between two refinements of the first weights
-STEP_WORDS = 32  # words between two refinements along a text
+STEP_WORDS = 32  # words between two refinements of the weights
 RATE, CAUTION = 0.4, 50  # of a refinement: share of a full step, and evidence for the old weights
 TOGETHER = 256  # texts scored side by side
-WARM_TEXTS = 40  # training texts of a block that set its first weights
+NEWTON_STEPS = 20  # at most, to fit the weights that texts start with
 _SCALE = 16.0
 _SPACE = 0x20
 
@@ -221,68 +220,103 @@ def _predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield close()
 
 
+def _evidence(words: pa.Array, themes: np.ndarray, code: ByteCode, table: np.ndarray) \
+        -> tuple[np.ndarray, np.ndarray]:
+    """Predictions for the bits of words, positive where they favour the bit that comes, and the
+    number of bits of each word."""
+    inputs, sizes = [np.zeros((0, len(CONTEXTS)), np.int8)], [np.zeros(0, np.int64)]
+    for start in range(0, len(words), 20_000):
+        part = slice(start, start + 20_000)
+        slots, bits, bounds = _word_bits(words[part], themes[part], code)
+        inputs.append(np.stack([table[s] for s in slots], axis=1) * (2 * bits - 1)[:, None])
+        sizes.append(np.diff(bounds))
+    return np.concatenate(inputs), np.concatenate(sizes)
+
+
+def _gates(inputs: np.ndarray) -> np.ndarray:
+    """Whether nothing, little or much is known after the word so far in the theme; and outside it."""
+    word, outside = np.abs(inputs[:, 3]), inputs[:, 1] != 0
+    return ((word > 0).astype(np.int8) + (word > 1.5 * _SCALE) + (word > 4 * _SCALE)
+            + 4 * outside).astype(np.int8)
+
+
+def _add_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def _count_evidence(code: ByteCode, table):
+    """How often each combination of predictions occurs in a task's training words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                inputs, sizes = _evidence(batch["word"], batch["theme"].to_numpy(), code,
+                                          table.value)
+                keys, counts = _add_equal(inputs.view(np.int32).ravel(),
+                                          np.repeat(batch["count"].to_numpy(), sizes))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)],
+                                                 ["inputs", "n"])
+    return run
+
+
+def _slopes(weights: np.ndarray):
+    """Loss, gradient and curvature of the training texts' log probability, by gate."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(CONTEXTS)
+        sums = np.zeros((GATES, 1 + size + size * size))
+        for batch in batches:
+            raw = batch["inputs"].to_numpy().view(np.int8).reshape(-1, size)
+            gates, n, inputs = _gates(raw), batch["n"].to_numpy(), raw / _SCALE
+            for gate in range(GATES):
+                own = gates == gate
+                x, times = inputs[own], n[own]
+                surprise = np.exp(-np.clip(x @ weights[gate], -15, 15))
+                error = surprise / (1 + surprise)
+                sums[gate, 0] += np.log1p(surprise) @ times
+                sums[gate, 1:1 + size] += (error * times) @ x
+                sums[gate, 1 + size:] += (x.T @ (x * (error * (1 - error) * times)[:, None])).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+    return run
+
+
+def _first_weights(evidence: DataFrame) -> np.ndarray:
+    """Weights that every text starts with: those that suit all training texts best.
+
+    Newton's method; a gate whose loss grew goes back half of its way.
+    """
+    size = len(CONTEXTS)
+    weights = np.full((GATES, size), 1.2 / size)
+    best, least = weights, np.full(GATES, np.inf)
+    start = weights
+    for _ in range(NEWTON_STEPS):
+        rows = evidence.mapInArrow(_slopes(weights), "sums binary").collect()
+        sums = np.sum([np.frombuffer(r["sums"]).reshape(GATES, -1) for r in rows]
+                      or [np.zeros((GATES, 1 + size + size * size))], axis=0)
+        away = weights - start
+        loss = sums[:, 0] + CAUTION / 2 * (away ** 2).sum(axis=1)
+        better = loss <= least
+        curve = sums[:, 1 + size:].reshape(GATES, size, size) + CAUTION * np.eye(size)
+        step = np.linalg.solve(curve, (sums[:, 1:1 + size] - CAUTION * away)[:, :, None])[:, :, 0]
+        best = np.where(better[:, None], weights, best)
+        least = np.minimum(loss, least)
+        after = np.where(better[:, None], weights + step, (weights + best) / 2)
+        if np.abs(after - weights).max() < 0.01:
+            break
+        weights = after
+    return best.astype(np.float32)
+
+
 class Mixer:
-    """Mixes the predictions for the bits of a block's words."""
-
-    def __init__(self, words: pa.Array, themes: np.ndarray, code: ByteCode, table: np.ndarray):
-        inputs, signs, sizes = [], [], [np.zeros(1, np.int64)]
-        for start in range(0, len(words), 20_000):
-            part = slice(start, start + 20_000)
-            slots, bits, bounds = _word_bits(words[part], themes[part], code)
-            inputs.append(np.stack([table[s] for s in slots], axis=1))
-            signs.append(2 * bits - 1)
-            sizes.append(np.diff(bounds))
-        self.bounds = np.cumsum(np.concatenate(sizes))
-        inputs = np.concatenate(inputs)
-        # Nothing, little or much is known after the word so far in the theme; and outside it.
-        word, outside = np.abs(inputs[:, 3]), inputs[:, 1] != 0
-        self.gates = ((word > 0).astype(np.int8) + (word > 1.5 * _SCALE) + (word > 4 * _SCALE)
-                      + 4 * outside).astype(np.int8)
-        # Positive where a prediction favours the bit that comes.
-        inputs *= np.concatenate(signs)[:, None]
+    """Mixes the predictions for the bits of a block's words, starting each text with ``weights``."""
+
+    def __init__(self, words: pa.Array, themes: np.ndarray, code: ByteCode, table: np.ndarray,
+                 weights: np.ndarray):
+        inputs, sizes = _evidence(words, themes, code, table)
+        self.bounds = np.concatenate(([0], np.cumsum(sizes)))
+        self.gates, self.weights = _gates(inputs), weights
         self.inputs = inputs.view(f"V{len(CONTEXTS)}").ravel()
-        self.weights = np.full((GATES, len(CONTEXTS)), 1.2 / len(CONTEXTS), dtype=np.float32)
-
-    def _predict(self, at: np.ndarray, weights: np.ndarray) \
-            -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Bits ``at`` ordered by gate: the order, the gates' bounds, inputs, and surprise (the
-        odds against the bit that comes)."""
-        gates = self.gates[at]
-        order = np.argsort(gates, kind="stable")
-        ends = np.concatenate(([0], np.cumsum(np.bincount(gates, minlength=GATES))))
-        inputs = self.inputs[at[order]].view(np.int8).reshape(-1, len(CONTEXTS)).astype(np.float32)
-        inputs /= np.float32(_SCALE)
-        margin = np.concatenate([inputs[a:b] @ w for a, b, w in zip(ends[:-1], ends[1:], weights)])
-        return order, ends, inputs, np.exp(-np.clip(margin, -15, 15))
-
-    def _stretch(self, words: np.ndarray, weights: np.ndarray, refine: bool) \
-            -> tuple[float, np.ndarray]:
-        """Natural log probability of a stretch of words, and the weights, refined by it if wanted.
-
-        Within a stretch equal words have equal probabilities.
-        """
-        part, times = np.unique(words, return_counts=True)
-        sizes = self.bounds[part + 1] - self.bounds[part]
-        order, ends, inputs, surprise = self._predict(gather_places(self.bounds, part, sizes),
-                                                      weights)
-        times = np.repeat(times.astype(np.float32), sizes)[order]
-        total = -float(np.log1p(surprise) @ times)
-        if refine:
-            error = surprise / (1 + surprise)
-            pull, curve = error * times, error * (1 - error) * times
-            weights = weights.copy()
-            for g, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-                own = inputs[a:b]
-                weights[g] += 0.4 * (pull[a:b] @ own) / (
-                    (curve[a:b] @ (own * own)) * len(CONTEXTS) + 50)
-        return total, weights
-
-    def warm_up(self, texts: list[np.ndarray]) -> None:
-        """Set the weights that every text starts with."""
-        for words in texts:
-            for start in range(0, len(words), STRETCH_WORDS):
-                self.weights = self._stretch(words[start:start + STRETCH_WORDS], self.weights,
-                                             refine=True)[1]
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probabilities of texts, given as numbers of their words."""
@@ -329,7 +363,7 @@ def gather_places(bounds: np.ndarray, numbers: np.ndarray, sizes: np.ndarray) ->
         bounds[numbers] - (ends - sizes), sizes)
 
 
-def _score_block(code: ByteCode, table, theme_logs: np.ndarray):
+def _score_block(code: ByteCode, table, weights: np.ndarray, theme_logs: np.ndarray):
     """Scores of one block's texts from its words and their counts."""
     def run(texts: pa.Table, words: pa.Table) -> pa.Table:
         if not len(texts):
@@ -347,8 +381,7 @@ def _score_block(code: ByteCode, table, theme_logs: np.ndarray):
         known, hashes = known.take(pa.array(order)), hashes[order]
         counts = words["count"].to_numpy()[order]
         logs = np.log10(counts + 0.1)
-        mixer = Mixer(known, themes[order], code, table.value)
-        learn = (~texts["held_out"].to_numpy()).tolist()
+        mixer = Mixer(known, themes[order], code, table.value, weights)
         lists, chances = [], []
         for _, _, _, found, rows, own in _tokens(texts["text"].combine_chunks()):
             numbers = np.searchsorted(hashes, _with_theme(found, np.repeat(own, np.diff(rows))))
@@ -356,7 +389,6 @@ def _score_block(code: ByteCode, table, theme_logs: np.ndarray):
             lists += [np.append(numbers[a:b], end) for a, b, end in zip(
                 rows[:-1].tolist(), rows[1:].tolist(), ends.tolist())]
             chances.append(theme_logs[own])
-        mixer.warm_up([n for n, own in zip(lists, learn) if own][:WARM_TEXTS])
         scores = np.concatenate(chances) + mixer.score(lists) / np.log(10)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"],
@@ -417,11 +449,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 .repartition("part").sortWithinPartitions("part")
                 .mapInArrow(_predictions, "part long, logits binary").collect()):
         table[row["part"]] = np.frombuffer(row["logits"], np.int8)
+    shared = spark.sparkContext.broadcast(table.ravel())
+    weights = _first_weights(stored(
+        learned.mapInArrow(_count_evidence(code, shared), "inputs int, n long")
+        .groupBy("inputs").agg(F.sum("n").alias("n"))))
     total, distinct = seen["n"] or 0, seen["v"]
     scored = text.mapInArrow(_as_blocks, "text_block long, doc_id long, held_out boolean, "
                                          "text string").groupBy("text_block").cogroup(
         words.select("block", "word", "theme", "count").groupBy("block")).applyInArrow(
-        _score_block(code, spark.sparkContext.broadcast(table.ravel()),
+        _score_block(code, shared, weights,
                      np.log10(texts_by_theme / texts_by_theme.sum())),
         "doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
         "n_bytes long")
