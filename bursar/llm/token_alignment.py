@@ -2,7 +2,7 @@
 
 The first tokenizer is a byte-level one of the ``tokenizers`` library, the second a
 ``sentencepiece`` model with byte fallback. Each gives the place of its tokens in the text: one in
-characters, the other as the spans of its proto. These places are coarse where a character is cut
+characters, the other as spans of bytes. These places are coarse where a character is cut
 into several tokens; there the tokens' own bytes tell how far each reaches. Where tokens of both
 end at the same byte, the text is cut into groups.
 
@@ -40,12 +40,14 @@ _CUTS = re.compile(r"(?<=\S)(?= )").split  # before a blank that ends a word
 class Aligned(NamedTuple):
     """Tokens of one stretch of text."""
 
-    n_a: int
-    n_b: int
+    sizes: int  # tokens of both tokenizers, a << 32 | b
     groups: str  # a1,a2|b1;a3|b2,b3
     links: bytes  # per group its last tokens, which end together: a << 32 | b as 64-bit integers
 
 
+NOTHING = Aligned(0, "", b"")
+
+
 def _byte_level_characters() -> dict[str, int]:
     """The characters that byte-level vocabularies write bytes with: printable Latin-1 characters
     stand for themselves, other bytes for the characters from 256 on."""
@@ -87,53 +89,57 @@ class Aligner(dict):
                          else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(map(self._b.id_to_piece,
                                                        range(self._b.vocab_size())))]
+        self._names = list(map(str, range(max(len(names), len(self._b_bytes)))))
         # Words can be taken one by one only if no piece goes on after a blank.
         self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self._b_bytes)
 
-    def __missing__(self, text: str) -> Aligned | None:
-        found = self[text] = self._align(text)
-        return found
+    def _align(self, texts: list[str]) -> Iterator[Aligned | None]:
+        # The model puts a blank in front by itself.
+        spans = self._b.encode([t[1:] for t in texts], return_type="offset_mapping",
+                               return_bytes=True, num_threads=1)
+        for text, a, b in zip(texts, self._a.encode_batch(texts, add_special_tokens=False), spans):
+            yield self._groups(text, a.ids, [end for _, end in a.offsets],
+                               b["ids"], [end + 1 for _, end in b["offsets"]])
 
-    def _align(self, text: str) -> Aligned | None:
+    def _groups(self, text: str, a_ids: list[int], a_ends: list[int], b_ids: list[int],
+                b_ends: list[int]) -> Aligned | None:
         data = text.encode()
-        a, b = self._a.encode(text, add_special_tokens=False), self._spans(text[1:])
-        a_ids, b_ids = a.ids, [piece.id for piece in b]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
+        a_bytes = [self._a_bytes[i] for i in a_ids]
+        b_bytes = [self._b_bytes[i] for i in b_ids]
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        a_ends = [end for _, end in a.offsets]
-        if len(data) != len(text):
+        if len(data) != len(text):  # some characters have several bytes, and may be cut
             size = [0, *accumulate(len(c.encode()) for c in text)]
-            a_ends = [size[end] for end in a_ends]
-        a_ends = refined_ends(a_ends, a_bytes)
-        b_ends = refined_ends([1 + piece.end for piece in b], b_bytes)
-        groups, links = [], array("q")
+            a_ends = refined_ends([size[end] for end in a_ends], a_bytes)
+            b_ends = refined_ends(b_ends, b_bytes)
+        a_names, b_names = [self._names[i] for i in a_ids], [self._names[i] for i in b_ids]
+        groups, links = [], []
         from_a = from_b = 0
-        places = {end: i for i, end in enumerate(b_ends, 1)}
+        places = dict(zip(b_ends, range(1, len(b_ends) + 1)))
         for to_a, end in enumerate(a_ends, 1):
-            if to_b := places.get(end):
-                groups.append(f"{','.join(map(str, a_ids[from_a:to_a]))}|"
-                              f"{','.join(map(str, b_ids[from_b:to_b]))}")
+            if end in places:
+                to_b = places[end]
+                groups.append(",".join(a_names[from_a:to_a]) + "|" + ",".join(b_names[from_b:to_b]))
                 links.append(a_ids[to_a - 1] << 32 | b_ids[to_b - 1])
                 from_a, from_b = to_a, to_b
-        return Aligned(len(a_ids), len(b_ids), ";".join(groups), links.tobytes())
+        return Aligned(len(a_ids) << 32 | len(b_ids), ";".join(groups),
+                       array("q", links).tobytes())
 
-    def _spans(self, text: str) -> list:
-        return list(self._b.encode(text, return_type="proto").pieces)
-
-    def text(self, text: str) -> Aligned:
-        """The alignment of a whole text; without tokens if it is empty or bytes differ."""
-        if not text:
-            return Aligned(0, 0, "", b"")
+    def align(self, texts: list[str]) -> list[Aligned]:
+        """The alignments of whole texts; without tokens where a text is empty or bytes differ."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        parts = list(map(self.__getitem__, _CUTS(f" {text}"))) if self._by_word else [None]
-        if None in parts:
-            parts = [self._align(f" {text}")]
-            if parts == [None]:
-                return Aligned(0, 0, "", b"")
-        n_a, n_b, groups, links = zip(*parts)
-        return Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links))
+        cut = [_CUTS(f" {t}") if t and self._by_word else [] for t in texts]
+        new = list({word for words in cut for word in words if word not in self})
+        self.update(zip(new, self._align(new)))
+        return [self._whole(text, list(map(self.__getitem__, words))) if text else NOTHING
+                for text, words in zip(texts, cut)]
+
+    def _whole(self, text: str, parts: list[Aligned | None]) -> Aligned:
+        if not parts or None in parts:
+            return next(self._align([f" {text}"])) or NOTHING
+        sizes, groups, links = zip(*parts)
+        return Aligned(sum(sizes), ";".join(groups), b"".join(links))
 
 
 @lru_cache(maxsize=1)
@@ -155,10 +161,10 @@ def align_texts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _ROWS):
                 part = batch.slice(start, _ROWS)
-                found = [aligner.text(text.as_py()) for text in part["text"]]
+                found = aligner.align(part["text"].to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([f.n_a for f in found], pa.int64()),
-                     pa.array([f.n_b for f in found], pa.int64()),
+                    [part["doc_id"], pa.array([f.sizes >> 32 for f in found], pa.int64()),
+                     pa.array([f.sizes & 0xFFFFFFFF for f in found], pa.int64()),
                      pa.array([len(f.links) // 8 for f in found], pa.int64()),
                      pa.array([f.groups for f in found], pa.string()),
                      pa.array([f.links for f in found], pa.binary())],
