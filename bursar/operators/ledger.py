@@ -16,16 +16,17 @@ from pyspark.sql import types as T
 
 from bursar.functions.enums import canonical, in_domain, loose
 from bursar.operators.rollups import approved
-from bursar.operators.sequencing import carry_forward, dense_index
+from bursar.operators.sequencing import carry_forward, dense_index, running_total
 from bursar.schema import MONEY, PAYMENT_METHODS, SCHEMAS
 from bursar.session import cut_lineage
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 OVERDUE_FINE_PER_DAY = "100.00"
 
-# Due groups with at most this many valid candidate payments are folded inside one row
-# (bounded arrays); larger groups are decided in pruning rounds spread over many tasks.
+# Dues with at most this many undecided payments are decided inside one row (bounded arrays),
+# larger ones in rounds of running sums spread over many tasks.
 FOLD_WIDTH = 10_000
+_BALANCE = T.DecimalType(12, 2)
 
 OUTCOME_COLUMNS = ["request_id", "outcome", "due_id", "amount_paid", "status"]
 
@@ -55,20 +56,19 @@ def _paid_status(old_paid: Column, amount: Column, total: Column, corrected: boo
     return F.when(reached >= total, F.lit("Paid")).otherwise(F.lit("Partial"))
 
 
-def _fold_small(cands: DataFrame) -> DataFrame:
+def _fold(cands: DataFrame) -> DataFrame:
     """Accept payments per due sequentially, inside one row per due (bounded group size).
 
-    ``cands``: due_id, seq, amount, bal0 (all candidates valid). Returns the accepted
+    ``cands``: due_id, seq, amount, bal (all candidates valid). Returns the accepted
     (due_id, seq, amount, bal_before).
     """
-    bal_t = T.DecimalType(12, 2)
     grouped = cands.groupBy("due_id").agg(
-        F.first("bal0").cast(bal_t).alias("bal0"),
+        F.first("bal").cast(_BALANCE).alias("bal"),
         F.array_sort(F.collect_list(F.struct("seq", "amount"))).alias("reqs"))
     acc_t = T.ArrayType(T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("amount", MONEY),
-        T.StructField("bal_before", bal_t)]))
-    init = F.struct(F.col("bal0").alias("bal"), F.lit(None).cast(acc_t).alias("acc"))
+        T.StructField("bal_before", _BALANCE)]))
+    init = F.struct(F.col("bal"), F.lit(None).cast(acc_t).alias("acc"))
 
     def step(state, req):
         take = req["amount"] <= state["bal"]
@@ -76,7 +76,7 @@ def _fold_small(cands: DataFrame) -> DataFrame:
                          state["bal"].alias("bal_before"))
         new_acc = F.when(state["acc"].isNull(), F.array(entry)).otherwise(
             F.array_append(state["acc"], entry))
-        return F.when(take, F.struct((state["bal"] - req["amount"]).cast(bal_t).alias("bal"),
+        return F.when(take, F.struct((state["bal"] - req["amount"]).cast(_BALANCE).alias("bal"),
                                      new_acc.alias("acc"))).otherwise(state)
 
     folded = grouped.select("due_id", F.aggregate("reqs", init, step)["acc"].alias("acc"))
@@ -84,41 +84,61 @@ def _fold_small(cands: DataFrame) -> DataFrame:
         "due_id", "a.seq", "a.amount", "a.bal_before")
 
 
-def _fold_rounds(cands: DataFrame) -> DataFrame:
-    """Accept payments per due in rounds, for dues with very many candidates.
+def _halve(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decide each due's payments up to the one that takes its balance below half.
 
-    Each round joins the undecided candidates to their due's current balance. A candidate above
-    that balance can never be accepted later (balances only fall), so it is dropped; the
-    earliest remaining candidate of each due is accepted (a partially aggregated min). The
-    number of rounds is the largest number of accepted payments of one due, and the work per
-    round shrinks as candidates are decided; no due is ever held by a single task.
+    ``live``: due_id, seq, amount, bal, no amount above the balance. Until the balance has halved,
+    every payment of up to half of it fits. So these are added up, in blocks of positions that
+    spread one due over many tasks; a larger payment fits if it is no more than what they leave,
+    and the first that fits ends the round. Returns the accepted (due_id, seq, amount, bal_before)
+    and each unfinished due's state (due_id, bal, last).
     """
-    bal_t = T.DecimalType(12, 2)
-    state = (cands.groupBy("due_id").agg(F.first("bal0").cast(bal_t).alias("bal"))
-             .withColumn("last", F.lit(-1).cast("bigint")))
-    pending = cands.select("due_id", "seq", "amount")
-    accepted = []
+    small = F.col("amount") * 2 <= F.col("bal")
+    summed = running_total(live.withColumn("part", F.when(small, F.col("amount"))),
+                           "due_id", "seq", "part", "taken")
+    before = F.col("bal") - F.col("taken") + F.coalesce(F.col("part"), F.lit(0))
+    summed = summed.withColumn("bal_before", before.cast(_BALANCE))
+    ends = F.when(F.col("part").isNotNull(), F.col("taken") * 2 > F.col("bal")).otherwise(
+        F.col("amount") <= F.col("bal_before"))
+    summed = cut_lineage(summed.withColumn("ends", ends)
+                         .select("due_id", "seq", "amount", "bal_before", "part", "ends"))
+    last = summed.filter("ends").groupBy("due_id").agg(
+        F.min_by(F.struct("seq", (F.col("bal_before") - F.col("amount")).cast(_BALANCE)
+                          .alias("bal")), F.col("seq")).alias("end"))
+    state = last.select("due_id", "end.bal", F.col("end.seq").alias("last"))
+    accepted = (summed.join(state.select("due_id", "last"), "due_id", "left")
+                .filter((F.col("part").isNotNull() & (F.col("last").isNull()
+                                                      | (F.col("seq") <= F.col("last"))))
+                        | (F.col("seq") == F.col("last")))
+                .select("due_id", "seq", "amount", "bal_before"))
+    return accepted, state
+
+
+def accept_in_order(cands: DataFrame, fold_width: int = FOLD_WIDTH) -> tuple[DataFrame, int]:
+    """Accept each due's payments one after the other where they fit its balance.
+
+    ``cands``: due_id, seq, amount, bal0, all valid. A due with up to ``fold_width`` undecided
+    payments is decided inside one row. Larger ones are never held by a single task: a round
+    decides their payments until the balance has halved and drops those above what is left, so
+    there are at most as many rounds as the balance in cents has binary digits (34), however many
+    payments are accepted. Returns the accepted (due_id, seq, amount, bal_before) and the number
+    of rounds.
+    """
+    live = cands.select("due_id", "seq", "amount", F.col("bal0").cast(_BALANCE).alias("bal")) \
+        .filter(F.col("amount") <= F.col("bal"))
+    accepted, rounds = None, 0
     while True:
-        live = (pending.join(state, "due_id")
-                .filter((F.col("seq") > F.col("last")) & (F.col("amount") <= F.col("bal"))))
-        live = cut_lineage(live)
-        picks = live.groupBy("due_id").agg(
-            F.min_by(F.struct("seq", "amount", "bal"), F.col("seq")).alias("p"))
-        picks = cut_lineage(picks.select("due_id", "p.seq", "p.amount",
-                                         F.col("p.bal").alias("bal_before")))
-        if picks.isEmpty():
-            break
-        accepted.append(picks)
-        state = picks.select("due_id", (F.col("bal_before") - F.col("amount")).cast(bal_t)
-                             .alias("bal"), F.col("seq").alias("last"))
-        pending = live.select("due_id", "seq", "amount")
-    if not accepted:
-        return cands.sparkSession.createDataFrame(
-            [], "due_id bigint, seq bigint, amount decimal(10,2), bal_before decimal(12,2)")
-    out = accepted[0]
-    for more in accepted[1:]:
-        out = out.unionByName(more)
-    return out
+        sizes = live.groupBy("due_id").agg(F.count(F.lit(1)).alias("n"))
+        sized = live.join(sizes, "due_id")
+        folded = _fold(sized.filter(F.col("n") <= fold_width))
+        accepted = folded if accepted is None else accepted.unionByName(folded)
+        if sizes.filter(F.col("n") > fold_width).isEmpty():
+            return accepted, rounds
+        large = cut_lineage(sized.filter(F.col("n") > fold_width).drop("n"))
+        taken, state = _halve(large)
+        accepted, rounds = accepted.unionByName(taken), rounds + 1
+        live = cut_lineage(large.drop("bal").join(state, "due_id").filter(
+            (F.col("seq") > F.col("last")) & (F.col("amount") <= F.col("bal"))).drop("last"))
 
 
 def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
@@ -136,8 +156,7 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     earlier ones; a rejected request uses up nothing.
 
     Plan: number the requests globally; screen dues and receipts with equi-joins and a
-    per-receipt minimum; fold the valid candidates per due (bounded in-row fold, or pruning
-    rounds for dues with more than ``fold_width`` candidates); then give every request the due
+    per-receipt minimum; accept the valid candidates per due (``accept_in_order``); then give every request the due
     state right after it with a two-level as-of scan over the accepted payments.
     """
     now = now or _default_now(as_of)
@@ -178,14 +197,7 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
 
     cands = r.filter(F.col("screen").isNull() & F.col("valid")) \
         .select("due_id", "seq", "amount", "bal0")
-    sizes = cands.groupBy("due_id").agg(F.count(F.lit(1)).alias("n_cand"))
-    sized = cands.join(sizes, "due_id")
-    accepted = _fold_small(sized.filter(F.col("n_cand") <= fold_width).drop("n_cand"))
-    # Pruning rounds only when some due has more candidates than one row may hold.
-    if not sizes.filter(F.col("n_cand") > fold_width).isEmpty():
-        large = cut_lineage(sized.filter(F.col("n_cand") > fold_width).drop("n_cand"))
-        accepted = accepted.unionByName(_fold_rounds(large))
-    accepted = cut_lineage(accepted)
+    accepted = cut_lineage(accept_in_order(cands, fold_width)[0])
 
     # State right after each accepted payment.
     dinfo = due_keys.filter(F.col("n_due") == 1).select("due_id", "total_fee", "paid0")

@@ -8,6 +8,7 @@
   buckets, the last event of every earlier bucket is carried in over a window of one row per
   (key, bucket), and the rest is a window inside one bucket. A key holding a third of all rows
   is therefore spread over many buckets and tasks.
+* ``running_total`` adds up a value along each key in the same two levels.
 """
 
 from __future__ import annotations
@@ -81,3 +82,23 @@ def carry_forward(events: DataFrame, queries: DataFrame, key: str, pos: str,
     found = F.coalesce(F.col("_here"), F.col("_in"))
     return joined.select(*[F.col(f"_row.{c}").alias(c) for c in q_cols],
                          *[found[v].alias(v) for v in values])
+
+
+def running_total(df: DataFrame, key: str, pos: str, value: str, name: str,
+                  width: int = 4096) -> DataFrame:
+    """``df`` with ``name`` = the sum of ``value`` over the key's rows up to this one, by ``pos``.
+
+    ``pos`` is a bigint without repeats within a key, ideally dense (from ``dense_index``). Sums
+    run inside buckets of ``width`` positions; the totals of a key's earlier buckets, one row
+    each, are carried in. NULL values count as 0.
+    """
+    cut = (df.withColumn("_b", F.floor(F.col(pos) / width).cast("bigint"))
+           .withColumn("_value", F.coalesce(F.col(value), F.lit(0))))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (cut.groupBy(key, "_b").agg(F.sum("_value").alias("_sum"))
+               .select(key, "_b", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_in")))
+    within = (Window.partitionBy(key, "_b").orderBy(pos)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (cut.withColumn("_here", F.sum("_value").over(within)).join(carried, [key, "_b"])
+            .withColumn(name, F.col("_in") + F.col("_here"))
+            .drop("_b", "_value", "_in", "_here"))

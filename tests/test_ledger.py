@@ -123,13 +123,29 @@ def test_posting_matches_sequential_model_on_table_data(spark):
     dues, payments = read_table(spark, path, "dues"), read_table(spark, path, "payments")
     reqs = read_table(spark, path, "payment_requests")
     expected = sequential_posting(_rows(dues), _rows(payments), _rows(reqs))
-    # A narrow fold width sends the busiest dues through the pruning rounds.
+    # A narrow fold width sends the busiest dues through the rounds of running sums.
     result = ledger.record_payments(dues, payments, reqs, fold_width=200)
     got = _post_rows(result)
     assert len(got) == len(expected)
     assert got == expected
 
 
+def test_rounds_do_not_grow_with_the_payments_of_a_due(spark):
+    # Made-up payments: many small ones, and large ones that each just miss the balance left.
+    cents = [100] * 20_000 + [c for i in range(300) for c in (1, 250_000 - i)]
+    balance, wanted = 2_250_000, []
+    for seq, amount in enumerate(cents):
+        if amount <= balance:
+            wanted.append((1, seq, Decimal(amount) / 100, Decimal(balance) / 100))
+            balance -= amount
+    cands = spark.createDataFrame(
+        [(1, seq, Decimal(c) / 100, Decimal("22500.00")) for seq, c in enumerate(cents)],
+        "due_id bigint, seq bigint, amount decimal(10,2), bal0 decimal(11,2)")
+    accepted, rounds = ledger.accept_in_order(cands, fold_width=50)
+    assert sorted(map(tuple, accepted.collect())) == wanted
+    assert 1 <= rounds <= 22  # binary digits of the balance in cents
+
+
 def test_posting_updates_dues_and_appends_payments(spark):
     dues, payments, reqs = _toy(spark)
     result = ledger.record_payments(dues, payments, reqs)
