@@ -41,6 +41,7 @@ class PostingResult:
 
     outcomes: DataFrame        # one row per request row: OUTCOME_COLUMNS
     dues: DataFrame            # the dues table after the batch
+    changed_dues: DataFrame    # the rows of it that the batch changed
     new_payments: DataFrame    # accepted requests as payments rows
     payments: DataFrame        # payments after the batch (old rows plus new ones)
     receipts: DataFrame        # normalised receipts of every request of the batch
@@ -240,8 +241,8 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
         "last_updated": F.when(touched, F.lit(now).cast("timestamp"))
         .otherwise(F.col("last_updated")),
     }
-    new_dues = dues.join(final, "due_id", "left").select(
-        *[replaced.get(c, F.col(c)).alias(c) for c in dues.columns])
+    new_dues, changed_dues = (dues.join(final, "due_id", how).select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in dues.columns]) for how in ("left", "inner"))
 
     # Accepted requests become payments, numbered after the largest payment id.
     start = first_payment_id
@@ -256,8 +257,19 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
         F.lit(now).cast("timestamp").alias("created_at"))
     all_payments = payments.unionByName(new_payments)
     receipts = req.select("rnorm").distinct()
-    return PostingResult(outcomes.select(*OUTCOME_COLUMNS, "seq"), new_dues, new_payments,
-                         all_payments, receipts)
+    return PostingResult(outcomes.select(*OUTCOME_COLUMNS, "seq"), new_dues, changed_dues,
+                         new_payments, all_payments, receipts)
+
+
+def _late(as_of: dt.date) -> Column:
+    """Whether a due is to be moved to Overdue."""
+    return F.coalesce(F.col("status").isin("Unpaid", "Partial")
+                      & (F.col("due_date") < F.lit(as_of)), F.lit(False))
+
+
+def late_dues(dues: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The dues that ``apply_late_fines`` changes."""
+    return dues.where(_late(as_of))
 
 
 def apply_late_fines(dues: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
@@ -272,11 +284,10 @@ def apply_late_fines(dues: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
     """
     now = now or _default_now(as_of)
     days = F.datediff(F.lit(as_of), F.col("due_date"))
-    hit = F.col("status").isin("Unpaid", "Partial") & (F.col("due_date") < F.lit(as_of))
     rate_ = F.lit(fine_per_day if corrected else OVERDUE_FINE_PER_DAY).cast(MONEY)
     fined = F.when(F.col("late_fine").isNull(), F.lit(None).cast(MONEY)).otherwise(
         F.greatest(F.col("late_fine"), (days * rate_).cast(MONEY)))
-    marked = dues.withColumn("changed", F.coalesce(hit, F.lit(False)))
+    marked = dues.withColumn("changed", _late(as_of))
     changed = F.col("changed")
     replaced = {
         "status": F.when(changed, F.lit("Overdue")).otherwise(F.col("status")),
@@ -365,14 +376,15 @@ def award_scholarships(students: DataFrame, scholarships: DataFrame, dues: DataF
                     F.when(outcome == "approved", award).cast(MONEY).alias("award"))
 
 
-def upsert_applications(applications: DataFrame, decisions: DataFrame,
-                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Write approved decisions into the applications, keyed on (student_id, scholarship_id).
+def application_changes(applications: DataFrame, decisions: DataFrame,
+                        as_of: dt.date = DEFAULT_AS_OF,
+                        keep_others: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Approved decisions as rows for the applications: (changed rows, new rows).
 
-    Existing applications of an approved pair get status 'Approved', approved_date ``as_of``
-    and the award, keeping their other columns. A pair without an application gains a row with
-    the next ids above the current maximum, in order of the pair's first request. Applying the
-    same decisions again changes nothing.
+    Existing applications of an approved pair (student_id, scholarship_id) get status 'Approved',
+    approved_date ``as_of`` and the award, keeping their other columns. A pair without an
+    application gains a row with the next ids above the current maximum, in order of the pair's
+    first request. With ``keep_others`` the unchanged rows come along with the changed ones.
     """
     pairs = (decisions.filter(F.col("outcome") == "approved")
              .groupBy("student_id", "scholarship_id")
@@ -388,7 +400,8 @@ def upsert_applications(applications: DataFrame, decisions: DataFrame,
         "awarded_amount": F.when(hit, F.col("award")).otherwise(F.col("awarded_amount"))
         .cast(MONEY),
     }
-    updated = applications.join(pairs, ["student_id", "scholarship_id"], "left").select(
+    updated = applications.join(pairs, ["student_id", "scholarship_id"],
+                                "left" if keep_others else "inner").select(
         *[replaced.get(c, F.col(c)).alias(c) for c in cols])
     fresh = pairs.join(existing_pairs, ["student_id", "scholarship_id"], "left_anti")
     start = applications.agg(F.coalesce(F.max("application_id"), F.lit(0))).first()[0] + 1
@@ -400,6 +413,13 @@ def upsert_applications(applications: DataFrame, decisions: DataFrame,
         F.col("award").cast(MONEY).alias("awarded_amount"),
         F.lit(None).cast("string").alias("reviewed_by"),
         F.lit(None).cast("string").alias("remarks"))
+    return updated, added
+
+
+def upsert_applications(applications: DataFrame, decisions: DataFrame,
+                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The applications after ``application_changes``; doing it again changes nothing."""
+    updated, added = application_changes(applications, decisions, as_of, keep_others=True)
     return updated.unionByName(added)
 
 

@@ -66,7 +66,7 @@ def validate_ledger_job(t: Ledger, store: SnapshotStore) -> DataFrame:
                              .withColumn("flagged", F.coalesce("flagged", F.lit(False))))
     entry = store.publish(tables, writer="validate_ledger",
                           partitioned={n: (d, "flagged") for n, d in partitioned.items()})
-    return store.spark.read.parquet(entry["tables"]["violations"])
+    return store.read("violations", entry)
 
 
 def build_ledger_database(t: Ledger, store: SnapshotStore) -> DataFrame:
@@ -127,7 +127,7 @@ def finance_dashboard_refresh(t: Ledger, store: SnapshotStore) -> DataFrame:
     for name, chart in dashboard.CHART_TABLES.items():
         out[name] = chart(t)
     entry = store.publish(out, writer="finance_dashboard_refresh")
-    return store.spark.read.parquet(entry["tables"]["dashboard_kpis"])
+    return store.read("dashboard_kpis", entry)
 
 
 def register_views(spark: SparkSession, t: Ledger, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -152,11 +152,10 @@ def register_views(spark: SparkSession, t: Ledger, as_of: dt.date = DEFAULT_AS_O
 
 # ---- ledger changes ----
 
-def newest(t: Ledger, store: SnapshotStore) -> Ledger:
-    """The ledger as last published in ``store``; ``t`` only gives tables it doesn't hold yet."""
-    version = store.latest()
+def newest(t: Ledger, store: SnapshotStore, version: dict | None) -> Ledger:
+    """The ledger as published in ``version``; ``t`` only gives tables it doesn't hold yet."""
     return t.replace(**{name: store.read(name, version) for name, _ in t.items()
-                        if version and name in version["tables"]})
+                        if store.has(name, version)})
 
 
 def post_payments(t: Ledger, requests: DataFrame, store: SnapshotStore,
@@ -164,66 +163,92 @@ def post_payments(t: Ledger, requests: DataFrame, store: SnapshotStore,
                   fold_width: int = ledger.FOLD_WIDTH) -> DataFrame:
     """Post a batch of payment requests and publish payments and dues as one snapshot.
 
-    Returns one outcome row per request row.
+    Only new payments and changed dues are written where the store holds the ledger. Returns one
+    outcome row per request row.
     """
-    t = newest(t, store)
-    result = ledger.record_payments(t.dues, t.payments, requests, as_of=as_of,
-                                    corrected=corrected, fold_width=fold_width)
-    tables = {"dues": result.dues, "payment_outcomes": result.outcomes}
-    appends = {}
-    if store.has("payments"):
-        # The store already holds the ledger's payments: add a folder of new ones.
-        appends["payments"] = result.new_payments
-    else:
-        tables["payments"] = result.payments
-    entry = store.publish(tables, writer="record_payments", appends=appends)
-    return store.spark.read.parquet(entry["tables"]["payment_outcomes"]).select(
-        *ledger.OUTCOME_COLUMNS)
+    def change(version: dict | None) -> dict:
+        now = newest(t, store, version)
+        seen = store.read("receipts", version) if store.has("receipts", version) else None
+        result = ledger.record_payments(now.dues, now.payments, requests, as_of=as_of,
+                                        corrected=corrected, seen_receipts=seen,
+                                        fold_width=fold_width)
+        held = version and {"dues", "payments"} <= set(version["tables"])
+        tables = {"payment_outcomes": result.outcomes}
+        if not held:
+            return {"tables": {**tables, "dues": result.dues, "payments": result.payments}}
+        appends = {"payments": result.new_payments}
+        if seen is not None:
+            appends["receipts"] = result.receipts
+        return {"tables": tables, "appends": appends, "changes": {"dues": result.changed_dues}}
+
+    entry = store.update(change, writer="record_payments")
+    return store.read("payment_outcomes", entry).select(*ledger.OUTCOME_COLUMNS)
 
 
 def late_fines(t: Ledger, store: SnapshotStore, as_of: dt.date = DEFAULT_AS_OF,
                fine_per_day: str = "50.00", corrected: bool = False) -> DataFrame:
-    """Apply late fines, stamp changed dues and publish the new dues.
+    """Apply late fines, stamp changed dues and publish them.
 
-    Returns one row per due (due_id, status, late_fine, changed); the number of changed dues
-    is the count of ``changed``.
+    Returns one row per due (due_id, status, late_fine, changed); the number of changed dues is
+    the row count of ``changed_dues`` in the publish log. Dues that stay as they are are not
+    written where the store holds them.
     """
-    t = newest(t, store)
-    new_dues, outcome = ledger.apply_late_fines(t.dues, as_of, fine_per_day, corrected)
-    # The row count of ``changed_dues`` in the publish log is the number of dues changed.
-    entry = store.publish({"dues": new_dues, "late_fine_outcomes": outcome,
-                           "changed_dues": outcome.filter("changed").select("due_id")},
-                          writer="apply_late_fines")
-    return store.spark.read.parquet(entry["tables"]["late_fine_outcomes"])
+    before = {}
+
+    def change(version: dict | None) -> dict:
+        before["dues"] = dues = newest(t, store, version).dues
+        fined, outcome = ledger.apply_late_fines(ledger.late_dues(dues, as_of), as_of,
+                                                 fine_per_day, corrected)
+        changed = {"changed_dues": outcome.drop("changed")}
+        if version and "dues" in version["tables"]:
+            return {"tables": changed, "changes": {"dues": fined}}
+        return {"tables": {**changed, "dues": ledger.apply_late_fines(
+            dues, as_of, fine_per_day, corrected)[0]}}
+
+    store.update(change, writer="apply_late_fines")
+    return ledger.apply_late_fines(before["dues"], as_of, fine_per_day, corrected)[1]
 
 
 def decide_awards(t: Ledger, requests: DataFrame, store: SnapshotStore,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Decide award requests, upsert approvals and publish the new applications."""
-    t = newest(t, store)
-    decisions = ledger.award_scholarships(t.students, t.scholarships, t.dues, requests)
-    applications = ledger.upsert_applications(t.scholarship_applications, decisions, as_of)
-    entry = store.publish({"scholarship_applications": applications,
-                           "award_decisions": decisions}, writer="award_scholarships")
-    return (store.spark.read.parquet(entry["tables"]["award_decisions"])
-            .orderBy("request_id"))
+    name = "scholarship_applications"
+
+    def change(version: dict | None) -> dict:
+        now = newest(t, store, version)
+        decisions = ledger.award_scholarships(now.students, now.scholarships, now.dues, requests)
+        held = version and name in version["tables"]
+        updated, added = ledger.application_changes(now.table(name), decisions, as_of,
+                                                    keep_others=not held)
+        decided = {"award_decisions": decisions}
+        if held:
+            return {"tables": decided, "changes": {name: updated}, "appends": {name: added}}
+        return {"tables": {**decided, name: updated.unionByName(added)}}
+
+    entry = store.update(change, writer="award_scholarships")
+    return store.read("award_decisions", entry).orderBy("request_id")
 
 
 def cascade_delete_job(t: Ledger, student_ids: DataFrame, store: SnapshotStore) -> DataFrame:
     """Delete students with everything that cascades from them; publish the four tables."""
-    t = newest(t, store)
-    reduced, counts = integrity.cascade_delete(t, student_ids)
-    store.publish({name: reduced.table(name)
-                   for name in ["students", "payments", "scholarship_applications", "dues"]},
-                  writer="cascade_delete")
-    return counts
+    counts = {}
+
+    def change(version: dict | None) -> dict:
+        reduced, counts["deleted"] = integrity.cascade_delete(newest(t, store, version),
+                                                              student_ids)
+        return {"tables": {name: reduced.table(name) for name in
+                           ["students", "payments", "scholarship_applications", "dues"]}}
+
+    store.update(change, writer="cascade_delete")
+    return counts["deleted"]
 
 
 def restrict_delete_job(t: Ledger, table: str, ids: DataFrame,
                         store: SnapshotStore) -> DataFrame:
     """Delete unreferenced rows of ``table``; publish it; report blocked and deleted ids."""
-    t = newest(t, store)
-    reduced, outcomes = integrity.restrict_delete(t, table, ids)
-    entry = store.publish({table: reduced.table(table), f"{table}_delete_outcomes": outcomes},
-                          writer="restrict_delete")
-    return store.spark.read.parquet(entry["tables"][f"{table}_delete_outcomes"])
+    def change(version: dict | None) -> dict:
+        reduced, outcomes = integrity.restrict_delete(newest(t, store, version), table, ids)
+        return {"tables": {table: reduced.table(table), f"{table}_delete_outcomes": outcomes}}
+
+    entry = store.update(change, writer="restrict_delete")
+    return store.read(f"{table}_delete_outcomes", entry)

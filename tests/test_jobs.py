@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from bursar.plans import jobs
 from bursar.plans.reports import ANALYTICAL_REPORTS
 from bursar.schema import LEDGER_TABLES, SCHEMAS
 from bursar.sources.bulk import bulk_load, render_as_text
-from bursar.sources.snapshot import SnapshotStore, snapshot_write
+from bursar.sources.snapshot import SnapshotStore, VersionConflict, snapshot_write
 from bursar.sources.tables import load_ledger, read_table
 from bursar.streaming import payments as stream
 from ledger_checks import data_path
@@ -58,7 +59,7 @@ def test_build_ledger_database_partitions_distinct_rows(spark, scratch):
         assert r["rows_read"] == t.table(name).count()
         assert r["rows_published"] + r["rows_quarantined"] == t.table(name).distinct().count()
     published = store.read_ledger()
-    assert "balance" in spark.read.parquet(store.latest()["tables"]["dues"]).columns
+    assert "balance" in spark.read.parquet(store.latest()["tables"]["dues"]["parts"][0]["path"]).columns
     # Nothing published is flagged, and enum spellings are canonical.
     students = published.students
     assert students.join(flagged.filter("table_name = 'students'")
@@ -111,24 +112,26 @@ def _write_arrivals(spark, path, folder):
          .write.parquet(f"{folder}/part-{i:04d}"))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
-def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale):
+@pytest.mark.parametrize("scale, bucket_rows", [("sf0.001", stream.BUCKET_ROWS),
+                                                ("sf0.001", 150)])
+def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale, bucket_rows):
     path = data_path(scale)
     root = _fresh(scratch, "stream")
     _write_arrivals(spark, path, f"{root}/arrivals")
     t = load_ledger(spark, path)
     store = SnapshotStore(spark, f"{root}/ledger")
-    stream.seed_store(store, t)
+    stream.seed_store(store, t, bucket_rows)
     checkpoint = f"{root}/checkpoint"
     first = stream.start_payment_stream(spark, f"{root}/arrivals", store, checkpoint,
                                         files_per_batch=1, available_now=False)
     deadline = time.monotonic() + 300
-    while (store.latest()["batch_id"] or -1) < 1 and time.monotonic() < deadline:
+    while (first.isActive and (store.latest()["batch_id"] or -1) < 1
+           and time.monotonic() < deadline):
         time.sleep(0.5)
     first.stop()
     # Replaying a published batch is a no-op.
     assert not stream.post_batch(store, spark.createDataFrame([], t.payments.schema), 0,
-                                 stream=first.id)
+                                 stream=checkpoint)
     again = stream.start_payment_stream(spark, f"{root}/arrivals", store, checkpoint,
                                         files_per_batch=4)
     again.awaitTermination()
@@ -140,6 +143,54 @@ def test_stream_with_restart_equals_batch_in_arrival_order(spark, scratch, scale
     assert _multiset(store.read("dues")) == _multiset(batch.dues)
 
 
+def test_of_two_writers_at_once_none_is_lost(spark, scratch):
+    store = SnapshotStore(spark, _fresh(scratch, "writers"))
+    store.publish({"counter": spark.range(1)})
+
+    def count_up(version):
+        return {"tables": {"counter": spark.range(store.read("counter", version).count() + 1)}}
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: SnapshotStore(spark, store.root).update(
+            count_up, f"writer {i}", attempts=50), range(6)))
+    assert store.latest()["version"] == 7
+    assert store.read("counter").count() == 7
+    with pytest.raises(VersionConflict):
+        store.publish({"counter": spark.range(1)}, based_on=6)
+
+
+def test_changed_rows_are_written_alone_and_merged(spark, scratch):
+    t = load_ledger(spark, data_path("sf0.01"))
+    store = SnapshotStore(spark, _fresh(scratch, "changes"))
+    first = store.publish({"dues": t.dues})
+    wanted = {r["due_id"]: tuple(r) for r in t.dues.collect()}
+    for i in range(5):
+        rows = t.dues.where(F.col("due_id") % 97 < i).withColumn("status", F.lit(f"changed {i}"))
+        entry = store.publish(changes={"dues": rows})
+        wanted |= {r["due_id"]: tuple(r) for r in rows.collect()}
+        assert _multiset(store.read("dues")) == sorted(wanted.values(), key=repr)
+        assert entry["row_counts"]["dues"] == len(wanted)
+    assert entry["tables"]["dues"]["parts"] == first["tables"]["dues"]["parts"]
+    written = entry["tables"]["dues"]["changes"]
+    assert len(written) <= 2 and sum(p["rows"] for p in written) < len(wanted) / 10
+    # Once a quarter of the rows has changed, the table is written anew.
+    entry = store.publish(changes={"dues": t.dues.where("due_id % 3 = 0")})
+    assert not entry["tables"]["dues"]["changes"]
+    assert store.read("dues").count() == len(wanted)
+
+
+def test_lookups_read_only_buckets_of_the_keys(spark, scratch):
+    t = load_ledger(spark, data_path("sf0.01"))
+    store = SnapshotStore(spark, _fresh(scratch, "buckets"))
+    store.publish({"dues": t.dues}, buckets={"dues": 64})
+    keys = t.dues.orderBy("due_id").limit(2).select("student_id")
+    found = store.read("dues", keys=keys)
+    assert found.count() < t.dues.count() / 10
+    assert _multiset(found.join(keys.distinct(), "student_id", "left_semi")) == \
+        _multiset(t.dues.join(keys.distinct(), "student_id", "left_semi"))
+    assert _multiset(store.read("dues")) == _multiset(t.dues)
+
+
 def test_posting_job_appends_payments_to_a_stored_ledger(spark, scratch):
     path = data_path("sf0.001")
     t = load_ledger(spark, path)
@@ -149,7 +200,7 @@ def test_posting_job_appends_payments_to_a_stored_ledger(spark, scratch):
     outcomes = jobs.post_payments(store.read_ledger(), requests, store)
     accepted = outcomes.filter("outcome = 'accepted'").count()
     assert store.read("payments").count() == t.payments.count() + accepted
-    assert len(store.latest()["tables"]["payments"].split(",")) == 2
+    assert len(store.latest()["tables"]["payments"]["parts"]) == 2
     changed = jobs.late_fines(store.read_ledger(), store)
     assert store.latest()["row_counts"]["changed_dues"] == changed.filter("changed").count()
 
