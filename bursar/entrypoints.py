@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.operators import integrity, ledger, sequencing
-from bursar.plans import dashboard, jobs, reports, views
+from bursar.plans import accounts, closing, dashboard, jobs, reports, views
 from bursar.plans.views import DEFAULT_AS_OF
 from bursar.sources import snapshot
 from bursar.sources.tables import (load_ledger, read_table, table_counts as _table_counts,
@@ -58,6 +58,10 @@ program_net_revenue_corrected = _over_ledger(reports.program_net_revenue_correct
 financial_summary_ranked = _over_ledger(reports.financial_summary_ranked)
 receivables_aging = _over_ledger(reports.receivables_aging)
 
+# Accounts.
+student_account_ledger = _over_ledger(accounts.student_account_ledger)
+reconcile_payments = _over_ledger(accounts.reconcile_payments)
+
 # Dashboard tables.
 applications_enriched = _over_ledger(dashboard.applications_enriched)
 dashboard_kpis = _over_ledger(dashboard.dashboard_kpis)
@@ -251,6 +255,18 @@ def upsert_applications(spark: SparkSession, path: str, out: str | None = None)
     return store.read("scholarship_applications", store.latest())
 
 
+def bill_students(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Bill the academic year 2026-27; one outcome per active student."""
+    return closing.bill_students(load_ledger(spark, path), jobs.store_for(spark, out, "bills"))
+
+
+def close_ledger_day(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Post all payment requests, fine late dues, record awards; control totals per department."""
+    return closing.close_ledger_day(
+        load_ledger(spark, path), read_table(spark, path, "payment_requests"),
+        read_table(spark, path, "award_requests"), jobs.store_for(spark, out, "close"), AS_OF)
+
+
 def student_statement(spark: SparkSession, path: str) -> DataFrame:
     """Statement of every student: profile, dues and approved awards."""
     t = load_ledger(spark, path)

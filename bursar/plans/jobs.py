@@ -19,6 +19,7 @@ from bursar.plans import dashboard, reports, views
 from bursar.plans.views import DEFAULT_AS_OF
 from bursar.schema import DOMAINS, LEDGER_TABLES, PRIMARY_KEYS
 from bursar.session import checkpoint_dir, cut_lineage
+from bursar.sources.bulk import bulk_load
 from bursar.sources.snapshot import SnapshotStore
 from bursar.sources.tables import Ledger
 
@@ -150,6 +151,23 @@ def register_views(spark: SparkSession, t: Ledger, as_of: dt.date = DEFAULT_AS_O
     return out
 
 
+def load_rows(store: SnapshotStore, table: str, text: DataFrame, columns: list[str],
+              now: dt.datetime) -> dict:
+    """Append text rows to a ledger table and publish those that don't convert beside it.
+
+    Accepted rows are appended to ``table`` and rejected ones to ``{table}_rejects`` (values by
+    column, failed_columns, loaded_at), in one version. Returns its log entry.
+    """
+    accepted, rejected = bulk_load(table, text, columns, now)
+    values = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
+                               F.array(*[F.col(c) for c in columns]))
+    rejected = rejected.select(values.alias("values"), "failed_columns",
+                               F.lit(now).cast("timestamp").alias("loaded_at"))
+    return store.update(lambda version: {"appends": {table: accepted,
+                                                     f"{table}_rejects": rejected}},
+                        writer="bulk_load")
+
+
 # ---- ledger changes ----
 
 def newest(t: Ledger, store: SnapshotStore, version: dict | None) -> Ledger:

@@ -103,6 +103,24 @@ def test_bulk_load_round_trips_and_rejects_bad_text(spark):
         ["amount_paid", "payment_date"]
 
 
+def test_text_load_publishes_accepted_and_rejected_rows_together(spark, scratch):
+    columns = [c for c in SCHEMAS["payments"].names if c != "created_at"]
+    payments = read_table(spark, data_path("sf0.001"), "payments")
+    store = SnapshotStore(spark, _fresh(scratch, "load"))
+    store.publish({"payments": payments})
+    # Made-up text rows: the second holds an amount that is no number.
+    text = spark.createDataFrame(
+        [("-1", "2", "3", "10.00", "2026-01-01", "Cash", "R1", None),
+         ("-2", "2", "3", "ten", "2026-01-01", "Cash", "R2", None)],
+        ", ".join(f"{c} string" for c in columns))
+    entry = jobs.load_rows(store, "payments", text, columns, dt.datetime(2026, 12, 31))
+    assert store.read("payments", entry).count() == payments.count() + 1
+    assert store.read("payments", entry).where("payment_id < 0").first()["receipt_no"] == "R1"
+    rejects = store.read("payments_rejects", entry).collect()
+    assert [(r["failed_columns"], r["values"]["amount_paid"], r["values"]["remarks"])
+            for r in rejects] == [(["amount_paid"], "ten", None)]
+
+
 def _write_arrivals(spark, path, folder):
     requests = read_table(spark, path, "payment_requests")
     months = sorted(r[0] for r in requests.select(
