@@ -24,14 +24,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bursar.llm.textio import keyed_text, read_table, stored, tokenizer_path
 
-BLOCK_CHARACTERS = 8 << 20  # characters of the texts whose pairs are numbered together
-KEPT_WORDS = 300_000  # after these a task forgets its words and goes on
+BLOCK_LINKS = 3_000_000  # links of the texts whose pairs are numbered together
+KEPT_WORDS = 250_000  # after these a task forgets all words but those it just met
 _ROWS = 256  # texts returned at a time
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 _CUTS = re.compile(r"(?<=\S)(?= )").split  # before a blank that ends a word
@@ -127,10 +128,12 @@ class Aligner(dict):
 
     def align(self, texts: list[str]) -> list[Aligned]:
         """The alignments of whole texts; without tokens where a text is empty or bytes differ."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
         cut = [_CUTS(f" {t}") if t and self._by_word else [] for t in texts]
         new = list({word for words in cut for word in words if word not in self})
+        if len(self) + len(new) > KEPT_WORDS:
+            met = {word: self[word] for words in cut for word in words if word in self}
+            self.clear()
+            self.update(met)
         self.update(zip(new, self._align(new)))
         return [self._whole(text, list(map(self.__getitem__, words))) if text else NOTHING
                 for text, words in zip(texts, cut)]
@@ -205,11 +208,12 @@ def _number_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     held, size = [], 0
     for batch in batches:
-        held.append(batch)
-        size += batch["links"].nbytes
-        if size >= BLOCK_CHARACTERS * 2:  # about four characters for each link of eight bytes
-            yield from close()
-            held, size, block = [], 0, block + 1
+        for start in range(0, len(batch), _ROWS):
+            held.append(batch.slice(start, _ROWS))
+            size += pc.sum(held[-1]["n_groups"]).as_py()
+            if size >= BLOCK_LINKS:
+                yield from close()
+                held, size, block = [], 0, block + 1
     if held:
         yield from close()
 
