@@ -26,7 +26,7 @@ from bursar.llm.word_tokens import CHUNKS
 
 # How texts are split before merging; the pattern belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_CHARACTERS = 32 << 20
+BLOCK_CHARACTERS = 16 << 20
 KEPT_WORDS = 400_000
 
 
