@@ -8,13 +8,14 @@ that publish data take an ``out`` folder as well.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.operators import integrity, ledger, sequencing
-from bursar.plans import accounts, closing, dashboard, jobs, reports, views
+from bursar.plans import accounts, closing, dashboard, jobs, reports, sharing, views
 from bursar.plans.views import DEFAULT_AS_OF
 from bursar.sources import snapshot
 from bursar.sources.tables import (load_ledger, read_table, table_counts as _table_counts,
@@ -61,6 +62,7 @@ receivables_aging = _over_ledger(reports.receivables_aging)
 # Accounts.
 student_account_ledger = _over_ledger(accounts.student_account_ledger)
 reconcile_payments = _over_ledger(accounts.reconcile_payments)
+collection_curve = _over_ledger(accounts.collection_curve)
 
 # Dashboard tables.
 applications_enriched = _over_ledger(dashboard.applications_enriched)
@@ -260,6 +262,23 @@ def bill_students(spark: SparkSession, path: str, out: str | None = None) -> Dat
     return closing.bill_students(load_ledger(spark, path), jobs.store_for(spark, out, "bills"))
 
 
+def credit_awards_to_dues(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Set approved awards against unpaid bills; publishes award_credits, which is returned, and
+    unused_credit, what is left of every student's awards."""
+    return jobs.credit_awards(load_ledger(spark, path), jobs.store_for(spark, out, "credits"))
+
+
+def share_ledger_copy(spark: SparkSession, path: str, out: str | None = None,
+                      secret: str | None = None) -> DataFrame:
+    """Publish a copy of the ledger with secret student keys; one row per student with totals.
+
+    Without a ``secret``, a random one is used for this copy and forgotten, so its keys match those
+    of no other copy.
+    """
+    return sharing.share_ledger_copy(load_ledger(spark, path), jobs.store_for(spark, out, "copy"),
+                                     secret or secrets.token_hex(32))
+
+
 def close_ledger_day(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Post all payment requests, fine late dues, record awards; control totals per department."""
     return closing.close_ledger_day(

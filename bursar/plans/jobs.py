@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.enums import canonical
 from bursar.operators import integrity, ledger
-from bursar.plans import dashboard, reports, views
+from bursar.plans import accounts, dashboard, reports, views
 from bursar.plans.views import DEFAULT_AS_OF
 from bursar.schema import DOMAINS, LEDGER_TABLES, PRIMARY_KEYS
 from bursar.session import checkpoint_dir, cut_lineage
@@ -247,6 +247,14 @@ def decide_awards(t: Ledger, requests: DataFrame, store: SnapshotStore,
     return store.read("award_decisions", entry).orderBy("request_id")
 
 
+def credit_awards(t: Ledger, store: SnapshotStore) -> DataFrame:
+    """Publish what approved awards pay of each due, and each student's unused credit."""
+    dues, students = accounts.credit_awards_to_dues(t)
+    version = store.publish({"award_credits": dues, "unused_credit": students},
+                            writer="credit_awards_to_dues")
+    return store.read("award_credits", version)
+
+
 def cascade_delete_job(t: Ledger, student_ids: DataFrame, store: SnapshotStore) -> DataFrame:
     """Delete students with everything that cascades from them; publish the four tables."""
     counts = {}

@@ -68,8 +68,9 @@ class SnapshotStore:
     # ---- reading ----
 
     def read(self, name: str, version: dict | None = None,
-             keys: DataFrame | None = None) -> DataFrame:
-        """One table of a published version (the newest by default), with declared types.
+             keys: DataFrame | None = None, as_written: bool = False) -> DataFrame:
+        """One table of a published version (the newest by default), with declared types, or
+        ``as_written`` with the columns it was published with.
 
         ``keys`` (one column) limits the read to buckets that hold some of these lookup keys; other
         rows of these buckets are returned too.
@@ -87,7 +88,7 @@ class SnapshotStore:
         if table["changes"]:
             rows = self._with_changes(name, rows, self._folders(table["changes"], wanted))
         return rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]) \
-            if name in SCHEMAS else rows
+            if name in SCHEMAS and not as_written else rows
 
     def _folders(self, parts: list[dict], buckets: list[int] | None = None) -> DataFrame:
         # Folders that are split into buckets can't be read in one go.
