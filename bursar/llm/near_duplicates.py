@@ -34,6 +34,7 @@ FREQUENT = 32  # documents from which on a shingle counts as frequent
 ALL_PAIRS = 8  # groups of one lane up to this size are paired fully
 BLOCK_SETS = 256  # sets of a cluster that are verified in one task
 SINGLES_BELOW = 64  # smaller sets have a lane per shingle
+HELD_ROWS = 1 << 18  # lane rows that a task holds before it pairs them
 
 
 def _set_id(found: np.ndarray) -> int:
@@ -82,9 +83,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(_set_id(found) if len(found) else None)
             sketches.append(_bit_sketch(found))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-             pa.array(sketches, pa.binary())],
-            ["doc_id", "n_shingles", "node", "sketch"])
+            [batch["doc_id"], batch["digest"], pa.array(sizes, pa.int64()),
+             pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+            ["doc_id", "digest", "n_shingles", "node", "sketch"])
 
 
 def _frequent_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,10 +158,10 @@ def _lanes(frequent: np.ndarray):
     return run
 
 
-def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    """Candidates of whole, sorted lane groups: all pairs of small groups; in larger ones every
-    member with one hub, which differs from lane to lane. Members of larger ones are also listed
-    by themselves, with their lane."""
+def _pairs_of(lane: np.ndarray, node: np.ndarray, parted: int | None) -> pa.RecordBatch:
+    """Candidates of sorted lane groups: all pairs of small groups; in larger ones every member
+    with one hub, which differs from lane to lane. Members of larger ones are also listed by
+    themselves, with their lane, and so are those of the lane ``parted``, which comes in parts."""
     new = np.concatenate(([True], (lane[1:] != lane[:-1]) | (node[1:] != node[:-1])))
     lane, node = lane[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], lane[1:] != lane[:-1])))
@@ -173,7 +174,7 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
         right.append(node[at + step])
     hub = np.repeat(starts + (lane[starts].view(np.uint64) % sizes.astype(np.uint64))
                     .astype(np.int64), sizes)
-    large = size > ALL_PAIRS
+    large = size > ALL_PAIRS if parted is None else (size > ALL_PAIRS) | (lane == parted)
     members, shared = pa.array(node[large]), pa.array(lane[large])
     left.append(node[hub[large]])
     right.append(node[large])
@@ -190,22 +191,25 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
          pa.concat_arrays([pa.nulls(int(keep.sum()), pa.int64()), shared])], ["a", "b", "lane"])
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lane, node = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        lane = np.concatenate((lane, batch["lane"].to_numpy()))
-        node = np.concatenate((node, batch["node"].to_numpy()))
-        if len(lane) < 1 << 18:
-            continue
-        cut = int(np.searchsorted(lane, lane[-1]))  # the last group may go on
-        if cut:
-            yield _pairs_of(lane[:cut], node[:cut])
-            lane, node = lane[cut:], node[cut:]
-        elif len(lane) > 1 << 20:  # one huge group: go on with a few members as links
-            yield _pairs_of(lane, node)
-            lane, node = lane[-ALL_PAIRS:], node[-ALL_PAIRS:]
-    if len(lane):
-        yield _pairs_of(lane, node)
+def _pairs(held_rows: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane, node, parted = np.zeros(0, np.int64), np.zeros(0, np.int64), None
+        for batch in batches:
+            lane = np.concatenate((lane, batch["lane"].to_numpy()))
+            node = np.concatenate((node, batch["node"].to_numpy()))
+            if len(lane) < held_rows:
+                continue
+            cut = int(np.searchsorted(lane, lane[-1]))  # the last group may go on
+            if cut:
+                yield _pairs_of(lane[:cut], node[:cut], parted)
+                lane, node = lane[cut:], node[cut:]
+            elif len(lane) > 4 * held_rows:  # one huge group: its last members link the parts
+                parted = int(lane[-1])
+                yield _pairs_of(lane, node, parted)
+                lane, node = lane[-ALL_PAIRS:], node[-ALL_PAIRS:]
+        if len(lane):
+            yield _pairs_of(lane, node, parted)
+    return run
 
 
 def _sets(wanted: np.ndarray):
@@ -296,10 +300,14 @@ def _across_groups(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> Dat
     members = shared.distinct().join(groups, "node", "left").select(
         "lane", "node", F.coalesce("component", "node").alias("component"),
         F.explode(F.array(own, own + 1)).alias("level"))
+    # A passage fills many lanes with the same members: one of them is enough.
     mixed = (members.groupBy("lane", "level")
              .agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"),
-                  (F.min("component") < F.max("component")).alias("mixed"))
-             .where("mixed").drop("mixed"))
+                  (F.min("component") < F.max("component")).alias("mixed"),
+                  F.bit_xor(F.xxhash64("node")).alias("parity"),
+                  F.bit_xor(F.xxhash64("node", F.lit(1))).alias("parity_too"))
+             .where("mixed").groupBy("level", "parts", "parity", "parity_too")
+             .agg(F.min("lane").alias("lane")).select("lane", "level", "parts"))
     dealt = members.join(mixed, ["lane", "level"]).withColumn(
         "part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -309,14 +317,15 @@ def _across_groups(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> Dat
             .groupBy("block").applyInArrow(_close_across, "a long, b long").distinct())
 
 
-def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
+def similar_pairs(text: DataFrame, nodes: DataFrame, held_rows: int = HELD_ROWS) -> DataFrame:
     """Verified pairs (a, b) of different shingle sets, enough of them to link every group;
-    ``nodes`` has the sets' sizes and sketches."""
+    ``nodes`` has the sets' sizes and sketches. A task pairs about ``held_rows`` lane rows at once,
+    which bounds its memory and has no influence on the groups."""
     frequent = _flags(text.mapInArrow(_frequent_prefixes, "prefix long, n long")
                       .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT))
     met = cut_lineage(text.mapInArrow(_lanes(frequent), "lane long, node long")
                       .repartition("lane").sortWithinPartitions("lane", "node")
-                      .mapInArrow(_pairs, "a long, b long, lane long"))
+                      .mapInArrow(_pairs(held_rows), "a long, b long, lane long"))
     candidates = met.where("lane IS NULL").select("a", "b").distinct()
     side = lambda s: nodes.select(*[F.col(c).alias(t) for c, t in
                                     [("node", s), ("n_shingles", f"n_{s}"), ("sketch", f"s_{s}")]])
@@ -329,7 +338,22 @@ def similar_pairs(text: DataFrame, nodes: DataFrame) -> DataFrame:
     return links if missed.isEmpty() else links.union(_verified(text, missed))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def _grouped(docs: DataFrame, held_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's doc_id, text digest, number of shingles and shingle set (node), and each set's
+    group (component) with the set's smallest doc_id."""
+    text = keyed_text(docs, "doc_id")
+    described = cut_lineage(text.withColumn("digest", F.xxhash64("text")).mapInArrow(
+        _describe, "doc_id long, digest long, n_shingles long, node long, sketch binary"))
+    nodes = described.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
+        F.first("sketch").alias("sketch"))
+    groups = connected_components(similar_pairs(text, nodes, held_rows))
+    return described.drop("sketch"), nodes.select("node", "first_id").join(
+        groups, "node", "left").select(
+        "node", "first_id", F.coalesce("component", "node").alias("component"))
+
+
+def near_duplicate_groups(docs: DataFrame, held_rows: int = HELD_ROWS) -> DataFrame:
     """Every row of ``docs`` with the group its text belongs to.
 
     Returns doc_id, n_shingles (distinct five-word shingles of the lower-cased text) and
@@ -337,15 +361,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     with the same shingles are linked. A null, empty or blank text has no shingles and only
     itself as group; a null doc_id never names a group. Repeated rows stay.
     """
-    text = keyed_text(docs, "doc_id")
-    described = cut_lineage(text.mapInArrow(
-        _describe, "doc_id long, n_shingles long, node long, sketch binary"))
-    nodes = described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.min("n_shingles").alias("n_shingles"),
-        F.first("sketch").alias("sketch"))
-    groups = connected_components(similar_pairs(text, nodes))
-    named = nodes.select("node", "first_id").join(groups, "node", "left").select(
-        "node", "first_id", F.coalesce("component", "node").alias("component"))
+    described, named = _grouped(docs, held_rows)
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     by_node = named.join(smallest, "component").select("node", "component_id")
     return described.join(by_node, "node", "left").select(
@@ -355,14 +371,28 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that name their group of similar texts, with all their columns.
+    """One row of ``docs`` for each group of similar texts, with all its columns.
 
-    A row with a null doc_id stays if its whole group has none.
+    The row with the smallest doc_id stays; null doc_ids come last, and of rows that share one any
+    may stay. Null, empty and blank texts are in no group and all stay.
     """
-    leaders = near_duplicate_groups(docs).where(
-        F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("__leader"))
-    return docs.join(leaders, F.col("doc_id").eqNullSafe(F.col("__leader")), "left_semi")
+    described, named = _grouped(docs, HELD_ROWS)
+    rows = described.join(named.select("node", "component"), "node", "left")
+    first = (rows.where("node IS NOT NULL").groupBy("component", "doc_id", "digest")
+             .agg(F.count("*").alias("copies")).groupBy("component")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest",
+                                 "copies")).alias("first"))
+             .select("first.doc_id", "first.digest", "first.copies"))
+    blank = rows.where("node IS NULL").select("doc_id", "digest", F.lit(1).alias("copies"))
+    kept = cut_lineage(first.union(blank.distinct()).withColumnsRenamed(
+        {"doc_id": "__id", "digest": "__digest", "copies": "__copies"}))
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (digest == F.col("__digest"))
+    once = docs.join(kept.where("__copies = 1"), same, "left_semi")
+    repeated = kept.where("__copies > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, path: str) -> DataFrame:
