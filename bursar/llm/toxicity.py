@@ -177,20 +177,37 @@ def fit_field(texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 12
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Field | None:
     """Fit on at most ``FIT_PER_LABEL`` documents of each label whose crc32(doc_id) modulo 5 is
-    not 0, picked by hash; None if one label is missing."""
+    not 0, picked by hash; None if one label is missing.
+
+    One Spark task fits the field, and only its weights come to the driver.
+    """
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(5)).select(
         "doc_id", "toxic").dropDuplicates(["doc_id"])
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    if len(counts) < 2:
+        return None
+    share = counts[1] / (counts[0] + counts[1])
     picked = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(FIT_PER_LABEL) for label in (0, 1)]
-    sample = docs.where("text IS NOT NULL").select("doc_id", "text").join(
-        F.broadcast(picked[0].union(picked[1])), "doc_id").select("text", "toxic").limit(
-        4 * FIT_PER_LABEL).toArrow()
-    toxic = sample["toxic"].to_numpy()
-    if len(set(toxic.tolist())) < 2:
-        return None
-    return fit_field(sample["text"].combine_chunks(), toxic,
-                     counts[1] / (counts[0] + counts[1]))
+    # Of documents that share an id one is taken, so the sample stays within its bound.
+    sample = (docs.where("text IS NOT NULL").select("doc_id", "text")
+              .join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        toxic = np.concatenate([b["toxic"].to_numpy() for b in rows] or [np.zeros(0)])
+        if len(np.unique(toxic)) == 2:
+            field = fit_field(pa.concat_arrays([b["text"].cast(pa.large_string()) for b in rows]),
+                              toxic, share)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part.tobytes()], pa.binary())
+                 for part in (field.weights, field.moves, field.document)],
+                ["weights", "moves", "document"])
+
+    fitted = (sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+              .mapInArrow(run, "weights binary, moves binary, document binary").collect())
+    return Field(*[np.frombuffer(part) for part in fitted[0]]) if fitted else None
 
 
 def held_out(parts: int):
@@ -248,7 +265,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with all their columns."""
+    """The rows of ``docs`` that are not predicted toxic, with all their columns.
+
+    Null and empty texts are judged like a text without toxic words, repeated rows each by itself;
+    without labels of both kinds all rows stay.
+    """
     field = fit_on_labels(docs, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
