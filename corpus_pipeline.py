@@ -49,7 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
+    """Apply all stages to the ``documents`` table.
+
+    Null and empty texts pass every filter but exact duplicates, of which one row stays, and end up
+    as a sequence piece that holds only the end token.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
