@@ -32,6 +32,7 @@ SKETCH_BITS = 1024  # of a bit sketch; four times as many from that many shingle
 FLAG_BITS = 20  # hash prefixes that tell frequent shingles and candidate sets apart
 FREQUENT = 32  # documents from which on a shingle counts as frequent
 ALL_PAIRS = 8  # groups of one lane up to this size are paired fully
+HUB_ORDERS = 4  # orders in which the hub of a larger group may come first
 BLOCK_SETS = 256  # sets of a cluster that are verified in one task
 SINGLES_BELOW = 64  # smaller sets have a lane per shingle
 HELD_ROWS = 1 << 18  # lane rows that a task holds before it pairs them
@@ -160,8 +161,11 @@ def _lanes(frequent: np.ndarray):
 
 def _pairs_of(lane: np.ndarray, node: np.ndarray, parted: int | None) -> pa.RecordBatch:
     """Candidates of sorted lane groups: all pairs of small groups; in larger ones every member
-    with one hub, which differs from lane to lane. Members of larger ones are also listed by
-    themselves, with their lane, and so are those of the lane ``parted``, which comes in parts."""
+    with one hub. Members of larger ones are also listed by themselves, with their lane, and so are
+    those of the lane ``parted``, which comes in parts.
+
+    A lane's hub is its first member in one of ``HUB_ORDERS`` orders, so lanes with about the same
+    members have few hubs, and a group of near copies gives few pairs."""
     new = np.concatenate(([True], (lane[1:] != lane[:-1]) | (node[1:] != node[:-1])))
     lane, node = lane[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], lane[1:] != lane[:-1])))
@@ -172,8 +176,9 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray, parted: int | None) -> pa.Reco
         at = np.flatnonzero((lane[step:] == lane[:-step]) & (size[step:] <= ALL_PAIRS))
         left.append(node[at])
         right.append(node[at + step])
-    hub = np.repeat(starts + (lane[starts].view(np.uint64) % sizes.astype(np.uint64))
-                    .astype(np.int64), sizes)
+    place = mix(node.view(np.uint64) + lane.view(np.uint64) % np.uint64(HUB_ORDERS))
+    first = np.repeat(np.minimum.reduceat(place, starts), sizes)
+    hub = np.repeat(np.flatnonzero(place == first), sizes)
     large = size > ALL_PAIRS if parted is None else (size > ALL_PAIRS) | (lane == parted)
     members, shared = pa.array(node[large]), pa.array(lane[large])
     left.append(node[hub[large]])
