@@ -389,9 +389,13 @@ def _revenue_rows(df: DataFrame) -> DataFrame:
 
 
 def financial_summary_ranked(t: Ledger) -> DataFrame:
-    """The full financial summary, largest outstanding balance first, NULLs last."""
+    """The full financial summary, largest outstanding balance first, NULLs last.
+
+    Most bills are paid, so most balances are 0: ties are sorted by student, which lets Spark cut
+    them into several tasks.
+    """
     return views.student_financial_summary(t).orderBy(
-        F.col("outstanding_balance").desc_nulls_last())
+        F.col("outstanding_balance").desc_nulls_last(), "student_id")
 
 
 # Aging buckets of owing dues by days past the due date: (largest day count, label); a due not

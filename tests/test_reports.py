@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from bursar import entrypoints
+from bursar.plans import reports
 from bursar.plans.report_sql import REPORT_SQL
+from bursar.schema import LEDGER_TABLES, SCHEMAS
+from bursar.sources.tables import Ledger
 from ledger_checks import data_path, duck_for, duck_rows, spark_rows
 
 SCALES = ["sf0.01", "odd"]
@@ -24,3 +31,26 @@ def test_matches_reference_sql(spark, ducks, name, scale):
     got = spark_rows(df)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def _paid_up_ledger(spark, students: int) -> Ledger:
+    """Students with one paid bill each: every balance is the same."""
+    rows = {"students": [(i, f"R{i}", f"Name {i}", None, None, "BS IT", "IT", 1, Decimal("3.90"),
+                          None, 2024, "Active", None) for i in range(students)],
+            "dues": [(i, i, 1, Decimal(500), Decimal(500), dt.date(2026, 1, 1), Decimal(0), "Paid",
+                      None) for i in range(students)]}
+    return Ledger(**{name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name])
+                     for name in LEDGER_TABLES})
+
+
+def test_equal_balances_are_sorted_by_several_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        ranked = reports.financial_summary_ranked(_paid_up_ledger(spark, 4000))
+        sizes = [r["count"] for r in
+                 ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    finally:
+        spark.conf.set(name, "true")
+    assert sum(sizes) == 4000
+    assert max(sizes) < 2000
