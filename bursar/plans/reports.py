@@ -172,7 +172,7 @@ def eligible_non_applicants(t: Ledger,
             .join(applicants, "student_id", "left_anti")
             .select("student_id", "reg_no", "full_name", "program", "gpa",
                     _tier(F.col("gpa"), tiers, tiers[-1][1]).alias("scholarship_eligibility"))
-            .orderBy(F.col("gpa").desc()))
+            .orderBy(F.col("gpa").desc(), "student_id"))
 
 
 def monthly_payments_by_method(t: Ledger) -> DataFrame:
@@ -209,7 +209,7 @@ def awardees_with_balance(t: Ledger) -> DataFrame:
                     "awarded_amount",
                     F.col("bal").cast("decimal(11,2)").alias("still_outstanding"),
                     F.col("status").alias("payment_status"))
-            .orderBy(F.col("still_outstanding").desc()))
+            .orderBy(F.col("still_outstanding").desc(), "reg_no"))
 
 
 def semester_collection(t: Ledger) -> DataFrame:

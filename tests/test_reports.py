@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bursar import entrypoints
-from bursar.plans import reports
+from bursar.plans import jobs, reports
 from bursar.plans.report_sql import REPORT_SQL
 from bursar.schema import LEDGER_TABLES, SCHEMAS
+from bursar.sources.snapshot import SnapshotStore
 from bursar.sources.tables import Ledger
 from ledger_checks import data_path, duck_for, duck_rows, spark_rows
 
@@ -43,14 +44,28 @@ def _paid_up_ledger(spark, students: int) -> Ledger:
                      for name in LEDGER_TABLES})
 
 
-def test_equal_balances_are_sorted_by_several_tasks(spark):
+@pytest.fixture
+def all_partitions(spark):
+    """Small partitions are left apart, as large ones are."""
     name = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(name, "false")
-    try:
-        ranked = reports.financial_summary_ranked(_paid_up_ledger(spark, 4000))
-        sizes = [r["count"] for r in
-                 ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-    finally:
-        spark.conf.set(name, "true")
+    yield
+    spark.conf.set(name, "true")
+
+
+@pytest.mark.parametrize("name", ["financial_summary_ranked", "eligible_non_applicants"])
+def test_equal_balances_are_sorted_by_several_tasks(spark, all_partitions, name):
+    ranked = reports.ANALYTICAL_REPORTS[name](_paid_up_ledger(spark, 4000))
+    sizes = [r["count"] for r in
+             ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()]
     assert sum(sizes) == 4000
     assert max(sizes) < 2000
+
+
+def test_published_reports_are_written_by_several_tasks(spark, scratch, all_partitions):
+    store = SnapshotStore(spark, f"{scratch}/even-reports")
+    jobs.run_analytical_reports(_paid_up_ledger(spark, 4000), store)
+    for name in ("financial_summary_ranked", "eligible_non_applicants"):
+        files = store.read(name).groupBy(F.input_file_name().alias("f")).count().collect()
+        assert sum(r["count"] for r in files) == 4000
+        assert max(r["count"] for r in files) < 2000
