@@ -29,6 +29,9 @@ FOLD_WIDTH = 10_000
 _BALANCE = T.DecimalType(12, 2)
 
 OUTCOME_COLUMNS = ["request_id", "outcome", "due_id", "amount_paid", "status"]
+# A decided request: its own values, its due, and what became of both.
+_POSTED = ["seq", "request_id", "student_id", "fee_id", "amount", "method", "receipt_no", "due_id",
+           "outcome", "amount_paid", "status"]
 
 
 def _default_now(as_of: dt.date) -> dt.datetime:
@@ -142,6 +145,81 @@ def accept_in_order(cands: DataFrame, fold_width: int = FOLD_WIDTH) -> tuple[Dat
             (F.col("seq") > F.col("last")) & (F.col("amount") <= F.col("bal"))).drop("last"))
 
 
+def _outcome(accepted: Column, left: Column) -> Column:
+    """First matching outcome of a request; ``left`` is the due's balance when it comes in."""
+    return (F.when(F.col("n_due").isNull() | ((F.col("n_due") == 1) & F.col("bal0").isNull()),
+                   F.lit("no_due"))
+            .when(F.col("n_due") > 1, F.lit("ambiguous_due"))
+            .when(F.col("used"), F.lit("used_receipt"))
+            .when(accepted, F.lit("accepted"))
+            .when(F.col("amount") > left, F.lit("exceeds_balance"))
+            .otherwise(F.lit("invalid")))
+
+
+def _post_in_rows(requests: DataFrame, due_keys: DataFrame, corrected: bool) -> DataFrame:
+    """Post requests of dues that have few: one after the other, inside one row per due.
+
+    The rows move once: they are grouped by the same key that finds their due.
+    """
+    state_t = T.StructType([T.StructField("bal", _BALANCE), T.StructField("status", T.StringType()),
+                            T.StructField("accepted", T.BooleanType())])
+    values = [c for c in requests.columns if c not in ("student_id", "fee_id", "seq")]
+    grouped = (requests.join(due_keys, ["student_id", "fee_id"], "left")
+               .groupBy("student_id", "fee_id", *due_keys.columns[2:])
+               .agg(F.array_sort(F.collect_list(F.struct("seq", *values))).alias("request")))
+
+    def step(states, req):
+        now = F.element_at(states, -1)
+        fits = req["open"] & (req["amount"] <= now["bal"])
+        paid = F.struct((now["bal"] - req["amount"]).cast(_BALANCE).alias("bal"),
+                        _paid_status(F.col("total_fee") - now["bal"], req["amount"],
+                                     F.col("total_fee"), corrected).alias("status"),
+                        F.lit(True).alias("accepted"))
+        same = F.struct(now["bal"].alias("bal"), now["status"].alias("status"),
+                        F.lit(False).alias("accepted"))
+        return F.array_append(states, F.when(fits, paid).otherwise(same).cast(state_t))
+
+    first = F.struct(F.col("bal0").alias("bal"), F.col("status0").alias("status"),
+                     F.lit(False).alias("accepted")).cast(state_t)
+    states = F.aggregate("request", F.array(first), step)
+    rows = (grouped.withColumn("state", F.slice(states, F.lit(2), F.size("request")))
+            .withColumn("row", F.explode(F.arrays_zip("request", "state")))
+            .select("student_id", "fee_id", *due_keys.columns[2:], "row.request.*", "row.state.*"))
+    return rows.select(*_POSTED[:-3], _outcome(F.col("accepted"), F.col("bal")).alias("outcome"),
+                       F.coalesce(F.col("total_fee") - F.col("bal"), F.col("paid0")).cast(MONEY)
+                       .alias("amount_paid"), "status")
+
+
+def _post_in_rounds(requests: DataFrame, due_keys: DataFrame, corrected: bool,
+                    fold_width: int) -> DataFrame:
+    """Post requests of dues that have too many for one row, spread over many tasks.
+
+    ``due_keys`` holds the dues of these requests only, so it is small and the requests stay where
+    they are. Payments are accepted by ``accept_in_order``; every request then gets the state left
+    by the last one accepted up to it.
+    """
+    r = cut_lineage(requests.join(F.broadcast(due_keys), ["student_id", "fee_id"], "left"))
+    cands = r.filter((F.col("n_due") == 1) & F.col("open")).select("due_id", "seq", "amount", "bal0")
+    accepted = accept_in_order(cands, fold_width)[0]
+    old_paid = F.col("total_fee") - F.col("bal_before")
+    events = accepted.join(F.broadcast(due_keys.select("due_id", "total_fee")), "due_id").select(
+        "due_id", "seq", F.col("seq").alias("e_seq"),
+        (old_paid + F.col("amount")).cast(MONEY).alias("e_paid"),
+        _paid_status(old_paid, F.col("amount"), F.col("total_fee"), corrected).alias("e_status"))
+    with_due = r.filter("n_due = 1")
+    after = carry_forward(cut_lineage(events), with_due, "due_id", "seq",
+                          ["e_seq", "e_paid", "e_status"])
+    none = [F.lit(None).cast(t).alias(c) for c, t in
+            (("e_seq", "bigint"), ("e_paid", MONEY), ("e_status", "string"))]
+    rows = after.unionByName(r.filter("n_due IS NULL OR n_due > 1").select("*", *none))
+    paid = F.coalesce(F.col("e_paid"), F.col("paid0"))
+    own = F.coalesce(F.col("e_seq") == F.col("seq"), F.lit(False))
+    return rows.select(*_POSTED[:-3], _outcome(own, F.col("total_fee") - paid).alias("outcome"),
+                       paid.cast(MONEY).alias("amount_paid"),
+                       F.when(F.col("e_seq").isNotNull(), F.col("e_status"))
+                       .otherwise(F.col("status0")).alias("status"))
+
+
 def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
                     as_of: dt.date = DEFAULT_AS_OF, corrected: bool = False,
                     order: list[str] | None = None, seen_receipts: DataFrame | None = None,
@@ -156,88 +234,61 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     not above 0, or an unknown method), else 'accepted'. Each request sees the balances left by
     earlier ones; a rejected request uses up nothing.
 
-    Plan: number the requests globally; screen dues and receipts with equi-joins and a
-    per-receipt minimum; accept the valid candidates per due (``accept_in_order``); then give every request the due
-    state right after it with a two-level as-of scan over the accepted payments.
+    Plan: number the requests globally; mark used receipts by the first position of each; then
+    decide the requests of a due together. A student and fee with up to ``fold_width`` requests
+    are decided inside one row, the few with more in rounds that spread them over many tasks.
     """
     now = now or _default_now(as_of)
     order = order or ["request_id"]
-    req = dense_index(requests, [*order, "request_id", "amount", "receipt_no", "method"])
-    req = req.withColumn("rnorm", loose(F.col("receipt_no")))
+    columns = ["request_id", "student_id", "fee_id", "amount", "method", "receipt_no"]
+    req = dense_index(requests.select(*dict.fromkeys([*columns, *order])),
+                      [*order, "request_id", "amount", "receipt_no", "method"]) \
+        .select("seq", *columns)
 
     # Dues per (student, fee): how many, and the single one's values.
+    one = F.when(F.count(F.lit(1)) == 1, F.max_by(
+        F.struct("due_id", "total_fee", "amount_paid", "status"), F.col("due_id")))
     due_keys = dues.groupBy("student_id", "fee_id").agg(
-        F.count(F.lit(1)).alias("n_due"),
-        F.max_by(F.struct("due_id", "total_fee", "amount_paid", "status"), F.col("due_id"))
-        .alias("d"))
-    due_keys = due_keys.select("student_id", "fee_id", "n_due", "d.due_id",
-                               F.col("d.total_fee").alias("total_fee"),
-                               F.col("d.amount_paid").alias("paid0"),
-                               F.col("d.status").alias("status0"))
-
-    # Receipts: already used, or first seen on an earlier request.
-    used = payments.select(loose(F.col("receipt_no")).alias("rnorm"))
+        F.count(F.lit(1)).alias("n_due"), one.alias("d")).select(
+        "student_id", "fee_id", "n_due", "d.due_id", "d.total_fee",
+        F.col("d.amount_paid").alias("paid0"), F.col("d.status").alias("status0"),
+        (F.col("d.total_fee") - F.col("d.amount_paid")).cast(_BALANCE).alias("bal0"))
+
+    # A receipt is used if the ledger has it (position -1) or an earlier request.
+    known = payments.select(loose(F.col("receipt_no")).alias("rnorm"))
     if seen_receipts is not None:
-        used = used.unionByName(seen_receipts.select("rnorm"))
-    used = used.distinct().withColumn("in_ledger", F.lit(True))
-    first_seen = req.groupBy("rnorm").agg(F.min("seq").alias("first_seq"))
-
-    r = (req.join(due_keys, ["student_id", "fee_id"], "left")
-         .join(first_seen, "rnorm", "left")
-         .join(used, "rnorm", "left"))
-    single = F.col("n_due") == 1
-    bal0 = (F.col("total_fee") - F.col("paid0"))
-    screen = (F.when(F.col("n_due").isNull() | (single & bal0.isNull()), F.lit("no_due"))
-              .when(F.col("n_due") > 1, F.lit("ambiguous_due"))
-              .when(F.col("in_ledger").isNotNull() | (F.col("seq") > F.col("first_seq")),
-                    F.lit("used_receipt")))
-    valid = (F.col("amount") > 0) & in_domain(F.col("method"), PAYMENT_METHODS)
-    r = r.withColumn("screen", screen).withColumn("bal0", bal0) \
-        .withColumn("valid", F.coalesce(valid, F.lit(False)))
-    r = cut_lineage(r)
-
-    cands = r.filter(F.col("screen").isNull() & F.col("valid")) \
-        .select("due_id", "seq", "amount", "bal0")
-    accepted = cut_lineage(accept_in_order(cands, fold_width)[0])
-
-    # State right after each accepted payment.
-    dinfo = due_keys.filter(F.col("n_due") == 1).select("due_id", "total_fee", "paid0")
-    events = (accepted.join(dinfo, "due_id")
-              .select("due_id", "seq", F.lit(True).alias("e_acc"),
-                      (F.col("total_fee") - F.col("bal_before") + F.col("amount"))
-                      .cast(MONEY).alias("e_paid"),
-                      _paid_status(F.col("total_fee") - F.col("bal_before"), F.col("amount"),
-                                   F.col("total_fee"), corrected).alias("e_status")))
-
-    with_due = r.filter(single).select("seq", "request_id", "due_id", "amount", "screen",
-                                       "paid0", "status0", "total_fee")
-    after = carry_forward(events, with_due, "due_id", "seq", ["e_paid", "e_status"])
-    own = events.select("due_id", "seq", "e_acc")
-    after = after.join(own, ["due_id", "seq"], "left")
-    paid_after = F.coalesce(F.col("e_paid"), F.col("paid0"))
-    status_after = F.when(F.col("e_paid").isNotNull(), F.col("e_status")).otherwise(
-        F.col("status0"))
-    bal_before = F.col("total_fee") - paid_after  # unchanged by a request that is not accepted
-    outcome = (F.when(F.col("screen").isNotNull(), F.col("screen"))
-               .when(F.col("e_acc").isNotNull(), F.lit("accepted"))
-               .when(F.col("amount") > bal_before, F.lit("exceeds_balance"))
-               .otherwise(F.lit("invalid")))
-    single_out = after.select("seq", "request_id", outcome.alias("outcome"), "due_id",
-                              paid_after.cast(MONEY).alias("amount_paid"),
-                              status_after.alias("status"))
-    other_out = r.filter(~single | F.col("n_due").isNull()).select(
-        "seq", "request_id", F.col("screen").alias("outcome"),
-        F.lit(None).cast("bigint").alias("due_id"), F.lit(None).cast(MONEY).alias("amount_paid"),
-        F.lit(None).cast("string").alias("status"))
-    outcomes = single_out.unionByName(other_out)
+        known = known.unionByName(seen_receipts.select("rnorm"))
+    first = (req.select(loose(F.col("receipt_no")).alias("rnorm"), "seq")
+             .unionByName(known.withColumn("seq", F.lit(-1).cast("bigint")))
+             .groupBy("rnorm").agg(F.min("seq").alias("first_seq")))
+    used = F.coalesce(F.col("first_seq") < F.col("seq"), F.lit(False))
+    valid = F.coalesce((F.col("amount") > 0) & in_domain(F.col("method"), PAYMENT_METHODS),
+                       F.lit(False))
+    r = cut_lineage(req.join(first, loose(F.col("receipt_no")) == F.col("rnorm"), "left")
+                    .select(*req.columns, used.alias("used"), (valid & ~used).alias("open")))
+
+    # At most one in fold_width requests gives a row here, so these keys can be broadcast.
+    large = cut_lineage(r.groupBy(F.col("student_id").alias("s"), F.col("fee_id").alias("f"))
+                        .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > fold_width)
+                        .drop("n"))
+    if large.isEmpty():
+        posted = _post_in_rows(r, due_keys, corrected)
+    else:
+        among = F.col("student_id").eqNullSafe(F.col("s")) & F.col("fee_id").eqNullSafe(F.col("f"))
+        few, many = (r.join(F.broadcast(large), among, how) for how in ("left_anti", "left_semi"))
+        their_dues = cut_lineage(due_keys.join(F.broadcast(large), among, "left_semi"))
+        posted = _post_in_rows(few, due_keys, corrected).unionByName(
+            _post_in_rounds(many, their_dues, corrected, fold_width))
+    posted = cut_lineage(posted)
+    accepted = posted.filter("outcome = 'accepted'")
 
     # New dues: the state after the last accepted payment of each due.
-    final = events.groupBy("due_id").agg(
-        F.max_by(F.struct("e_paid", "e_status"), F.col("seq")).alias("f"))
+    final = accepted.groupBy("due_id").agg(
+        F.max_by(F.struct("amount_paid", "status"), F.col("seq")).alias("f"))
     touched = F.col("f").isNotNull()
     replaced = {
-        "amount_paid": F.when(touched, F.col("f.e_paid")).otherwise(F.col("amount_paid")),
-        "status": F.when(touched, F.col("f.e_status")).otherwise(F.col("status")),
+        "amount_paid": F.when(touched, F.col("f.amount_paid")).otherwise(F.col("amount_paid")),
+        "status": F.when(touched, F.col("f.status")).otherwise(F.col("status")),
         "last_updated": F.when(touched, F.lit(now).cast("timestamp"))
         .otherwise(F.col("last_updated")),
     }
@@ -248,16 +299,16 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
     start = first_payment_id
     if start is None:
         start = payments.agg(F.coalesce(F.max("payment_id"), F.lit(0))).first()[0] + 1
-    acc_reqs = r.join(accepted.select("seq"), "seq", "left_semi")
-    new_payments = dense_index(acc_reqs, ["seq"], name="payment_id", start=start).select(
+    paying = accepted.select("seq", "student_id", "fee_id", "amount", "method", "receipt_no")
+    new_payments = dense_index(paying, ["seq"], name="payment_id", start=start).select(
         "payment_id", "student_id", "fee_id", F.col("amount").alias("amount_paid"),
         F.lit(as_of).cast("date").alias("payment_date"),
         canonical(F.col("method"), PAYMENT_METHODS).alias("payment_method"),
         "receipt_no", F.lit(None).cast("string").alias("remarks"),
         F.lit(now).cast("timestamp").alias("created_at"))
     all_payments = payments.unionByName(new_payments)
-    receipts = req.select("rnorm").distinct()
-    return PostingResult(outcomes.select(*OUTCOME_COLUMNS, "seq"), new_dues, changed_dues,
+    receipts = req.select(loose(F.col("receipt_no")).alias("rnorm")).distinct()
+    return PostingResult(posted.select(*OUTCOME_COLUMNS, "seq"), new_dues, changed_dues,
                          new_payments, all_payments, receipts)
 
 

@@ -12,6 +12,7 @@ from bursar.operators import ledger
 from bursar.schema import PAYMENT_METHODS, SCHEMAS, REQUEST_SCHEMAS
 from bursar.sources.tables import read_table
 from ledger_checks import data_path
+from test_plans import plan_text
 
 METHODS = {m.lower() for m in PAYMENT_METHODS}
 
@@ -146,6 +147,23 @@ def test_rounds_do_not_grow_with_the_payments_of_a_due(spark):
     assert 1 <= rounds <= 22  # binary digits of the balance in cents
 
 
+def test_requests_move_once_to_be_decided(spark):
+    dues, _, reqs = _toy(spark)
+    due_keys = dues.selectExpr("student_id", "fee_id", "1L AS n_due", "due_id", "total_fee",
+                               "amount_paid AS paid0", "status AS status0",
+                               "CAST(total_fee - amount_paid AS DECIMAL(12,2)) AS bal0")
+    marked = reqs.drop("received_at").selectExpr("request_id AS seq", "*", "false AS used",
+                                                 "true AS open")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        plan = plan_text(ledger._post_in_rows(marked, due_keys, False)).split("\n\n")[0]
+    finally:
+        spark.conf.set(name, before)
+    assert plan.count("Exchange") == 2  # the requests and the dues, once each
+
+
 def test_posting_updates_dues_and_appends_payments(spark):
     dues, payments, reqs = _toy(spark)
     result = ledger.record_payments(dues, payments, reqs)
