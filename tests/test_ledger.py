@@ -147,7 +147,8 @@ def test_rounds_do_not_grow_with_the_payments_of_a_due(spark):
     assert 1 <= rounds <= 22  # binary digits of the balance in cents
 
 
-def test_requests_move_once_to_be_decided(spark):
+@pytest.mark.parametrize("corrected", [False, True])
+def test_requests_move_once_to_be_decided(spark, corrected):
     dues, _, reqs = _toy(spark)
     due_keys = dues.selectExpr("student_id", "fee_id", "1L AS n_due", "due_id", "total_fee",
                                "amount_paid AS paid0", "status AS status0",
@@ -158,7 +159,7 @@ def test_requests_move_once_to_be_decided(spark):
     before = spark.conf.get(name)
     spark.conf.set(name, "-1")
     try:
-        plan = plan_text(ledger._post_in_rows(marked, due_keys, False)).split("\n\n")[0]
+        plan = plan_text(ledger._post_in_rows(marked, due_keys, corrected)).split("\n\n")[0]
     finally:
         spark.conf.set(name, before)
     assert plan.count("Exchange") == 2  # the requests and the dues, once each
