@@ -13,6 +13,7 @@ from bursar.operators.integrity_sql import CHECK_SQL
 from bursar.schema import SCHEMAS
 from bursar.sources.tables import load_ledger
 from ledger_checks import data_path, duck_for, duck_rows, spark_rows
+from test_plans import plan_text
 
 SCALES = ["sf0.01", "odd"]
 
@@ -79,6 +80,13 @@ def test_rows_that_differ_in_microseconds_are_no_repeats(spark):
     assert {r["row_key"] for r in found} == {1}
 
 
+def test_foreign_keys_are_checked_without_a_table_of_all_ids(spark):
+    tree = plan_text(integrity.check_foreign_keys(load_ledger(spark, data_path("sf0.001")))) \
+        .split("\n\n")[0]
+    assert tree.count("Aggregate") == 2  # only the orphans found are made distinct
+    assert "LeftSemi" not in tree
+
+
 def test_touch_updated_is_null_safe(spark):
     # Made-up versions of two dues: one changes NULL to a value, one is untouched.
     old = spark.createDataFrame([
