@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from bursar.llm.textio import keyed_text, read_table, stored, tokenizer_path
 
 BLOCK_LINKS = 3_000_000  # links of the texts whose pairs are numbered together
-KEPT_WORDS = 250_000  # after these a task forgets all words but those it just met
+KEPT_WORDS = 100_000  # after these a task forgets all words but those it just met
 _ROWS = 256  # texts returned at a time
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 _CUTS = re.compile(r"(?<=\S)(?= )").split  # before a blank that ends a word
@@ -192,12 +192,10 @@ def _number_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def close() -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held)
         links = table["links"].to_pylist()
-        pairs, numbers, uses = np.unique(np.frombuffer(b"".join(links), "<i8"),
-                                         return_inverse=True, return_counts=True)
-        data, at, packed = numbers.astype("<u4").tobytes(), 0, []
-        for own in links:
-            packed.append(data[at:at + len(own) // 2])
-            at += len(own) // 2
+        pairs, uses = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
+        # Text by text, so that no second array as long as the block is needed.
+        packed = [np.searchsorted(pairs, np.frombuffer(own, "<i8")).astype("<u4").tobytes()
+                  for own in links]
         rows, nothing = len(table), pa.nulls
         yield from pa.Table.from_arrays(
             [pa.array(np.full(rows, block)), *[table[c] for c in columns],

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
+from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bursar.llm.textio import tokenizer_path
-from bursar.llm.token_alignment import align_texts, link_counts, refined_ends
+from bursar.llm.token_alignment import _number_links, align_texts, link_counts, refined_ends
 
 SCHEMA = "doc_id long, text string, block string, n_a int"  # the last two clash on purpose
 PATHS = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
@@ -97,3 +102,18 @@ def test_tokens_inside_a_character_end_after_their_bytes():
 
 def test_empty_table(spark):
     assert link_counts(align_texts(spark.createDataFrame([], SCHEMA), *PATHS)).count() == 0
+
+
+def test_numbering_links_takes_little_memory_beside_them(monkeypatch):
+    monkeypatch.setattr(TaskContext, "get", lambda: Mock(partitionId=lambda: 0))
+    links = np.random.default_rng(1).integers(1000, size=(400, 2500)).astype("<i8")
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": range(400), "n_a": [2500] * 400, "n_b": [2500] * 400, "n_groups": [2500] * 400,
+        "groups_sha256": [""] * 400, "links": [row.tobytes() for row in links]})
+    tracemalloc.start()
+    *texts, block = _number_links(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    numbers = [np.frombuffer(n, "<u4") for b in texts for n in b["numbers"].to_pylist()]
+    assert (np.array(block["pairs"][0].as_py())[np.stack(numbers)] == links).all()
+    assert peak < 4.5 * links.nbytes
