@@ -1,12 +1,43 @@
-"""Connected components of an edge list, by alternating star contractions."""
+"""Connected components of an edge list.
+
+Long lists are solved by alternating star contractions, each of them several shuffles. A list of
+bounded length takes one task less time than a single shuffle, so it is solved there.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.session import cut_lineage
 
+HELD_EDGES = 1 << 20  # edges that one task solves; 16 bytes each
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1 the smallest one that edges lead to."""
+    parent = np.arange(size)
+    while True:
+        a, b = parent[left], parent[right]
+        if (a == b).all():
+            return parent
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+
+
+def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = [np.stack((b["a"].to_numpy(), b["b"].to_numpy())) for b in batches if len(b)]
+    if edges:
+        nodes, places = np.unique(np.concatenate(edges, axis=1), return_inverse=True)
+        lowest = smallest_reachable(*places.reshape(2, -1), len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[lowest])],
+                                         ["node", "component"])
+
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Point neighbours at each node's smallest neighbour; edges stay (bigger, smaller)."""
@@ -21,14 +52,17 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.union(low).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, held_edges: int = HELD_EDGES) -> DataFrame:
     """``edges`` (a, b) of long node ids -> (node, component): the smallest node id reachable.
 
-    Nodes without an edge to another node don't appear. A node with very many edges is safe:
-    neighbours are reduced to their minimum before the shuffle and joined, never listed.
+    Nodes without an edge to another node don't appear. Up to ``held_edges`` edges are solved in
+    one task. Of longer lists a node with very many edges is safe: neighbours are reduced to their
+    minimum before the shuffle and joined, never listed.
     """
     edges = cut_lineage(edges.where("a != b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    if edges.count() <= held_edges:
+        return cut_lineage(edges.coalesce(1).mapInArrow(_solved, "node long, component long"))
     state = None
     while True:
         edges = cut_lineage(_star(_star(edges, larger=True), larger=False))

@@ -1,11 +1,11 @@
 """Documents whose word shingles overlap by a Jaccard similarity of 0.75 or more, linked to groups.
 
-The join works on parity sketches. A document's shingle hashes are dealt to lanes and XORed
-within each lane, so two documents' sketches differ in at most as many lanes as their sets
-differ in shingles. Similar documents differ in few shingles, hence (pigeonhole) they agree on a
-filled lane among the first few: only those lanes are joined. Lane counts are fixed per size
-band, and documents near the edge of a band are sketched for both bands. Candidate pairs are
-pruned by the Hamming distance of a short bit sketch and then verified on the full sets.
+Shingles are put in one order for all documents, rare ones first. Similar documents share a shingle
+among the first quarter of each, so only those are joined; a lane is all documents joined on one
+shingle. What comes before it in a document is not shared, and documents that have too much of that
+to be similar to any other are dropped from the lane. So a widespread passage brings only those
+together that consist of little else. Candidate pairs are pruned by the Hamming distance of a short
+bit sketch and then verified on the full sets.
 
 Where many documents share a lane, each is first compared with one of them only, which is enough
 to link a group of near copies. Members of such a lane that are still in different groups are
@@ -32,9 +32,7 @@ SKETCH_BITS = 1024  # of a bit sketch; four times as many from that many shingle
 FLAG_BITS = 20  # hash prefixes that tell frequent shingles and candidate sets apart
 FREQUENT = 32  # documents from which on a shingle counts as frequent
 ALL_PAIRS = 8  # groups of one lane up to this size are paired fully
-HUB_ORDERS = 4  # orders in which the hub of a larger group may come first
 BLOCK_SETS = 256  # sets of a cluster that are verified in one task
-SINGLES_BELOW = 64  # smaller sets have a lane per shingle
 HELD_ROWS = 1 << 18  # lane rows that a task holds before it pairs them
 
 
@@ -107,65 +105,73 @@ def _flags(prefixes: DataFrame) -> np.ndarray:
     return np.packbits(flags)
 
 
+def _levels(prefixes: DataFrame) -> np.ndarray:
+    """How frequent the shingles of each hash prefix are, as a power of two; 0 below ``FREQUENT``."""
+    levels = np.zeros(1 << FLAG_BITS, dtype=np.uint8)
+    for row in prefixes.select("prefix", F.floor(F.log2("n")).alias("level")).collect():
+        levels[row["prefix"]] = row["level"]
+    return levels
+
+
 def _flagged(packed: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     prefix = (hashes >> np.uint64(64 - FLAG_BITS)).astype(np.int64)
     return (packed[prefix >> 3] >> (7 - (prefix & 7)).astype(np.uint8)) & 1
 
 
-def _schemes(size: int) -> list[int]:
-    """Lane counts a set is sketched with: its own band's, and the next one's if a partner may
-    lie there. Bands span a factor of four; 0 stands for a lane per shingle."""
-    top = SINGLES_BELOW
-    while size >= top:
-        top *= 4
-    own = 0 if top == SINGLES_BELOW else 2 * top
-    return [own, 8 * top] if size * OF_UNION >= top * SHARED else [own]
-
-
-def _lanes_of(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The lanes to join a set on. Lanes of frequent shingles come last in the common order,
-    which keeps documents apart that share only a widespread passage."""
-    hot = _flagged(frequent, found)
-    differ = len(found) // 3
-    out = []
-    for lanes in _schemes(len(found)):
-        if lanes:
-            lane = ((found >> np.uint64(32)) * np.uint64(lanes)) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate(([True], lane[1:] != lane[:-1])))
-            parity = np.bitwise_xor.reduceat(found, starts)
-            last = np.minimum.reduceat(hot, starts)
-        else:
-            parity, last = found, hot
-        first = np.argsort(last, kind="stable")[:differ + 1]
-        out.append(mix(parity[first] + np.uint64(lanes)))
-    return np.concatenate(out)
-
-
-def _lanes(frequent: np.ndarray):
+def _joined_on(found: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles to join a set on, the rarest ones by the common order, and each one's excess.
+
+    Similar sets share one of their first n / 4 + 1 shingles. Before the first that they share, i
+    of one set and j of the other are not shared, so i + j is at most a seventh of both sizes.
+    The excess 7i - n tells how much of that a set uses up: two add up to 0 or less.
+    """
+    level = levels[(found >> np.uint64(64 - FLAG_BITS)).astype(np.int64)]
+    first = np.argsort(level, kind="stable")[:len(found) // 4 + 1]
+    return found[first], 7 * np.arange(len(first)) - len(found)
+
+
+def _lanes(levels: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets are joined once
         for batch in batches:
-            lanes, nodes, sizes = [np.zeros(0, np.uint64)], [], []
+            lanes, excess = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            nodes, sizes = [], []
             for found in shingle_sets(batch["text"]):
                 if len(found) and (node := _set_id(found)) not in seen:
                     seen.add(node)
-                    lanes.append(_lanes_of(found, frequent))
+                    own, used = _joined_on(found, levels)
+                    lanes.append(own)
+                    excess.append(used)
                     nodes.append(node)
-                    sizes.append(len(lanes[-1]))
+                    sizes.append(len(own))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(lanes).view(np.int64)),
+                 pa.array(np.concatenate(excess).astype(np.int32)),
                  pa.array(np.repeat(np.array(nodes, np.int64), np.array(sizes, np.int64)))],
-                ["lane", "node"])
+                ["lane", "excess", "node"])
     return run
 
 
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of lanes, sorted by excess, without those that exceed what the lane's first leaves."""
+    lane_before, least = None, 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        lane, excess = batch["lane"].to_numpy(), batch["excess"].to_numpy()
+        new = np.concatenate(([lane[0] != lane_before], lane[1:] != lane[:-1]))
+        first = np.concatenate(([least], excess[new]))[np.cumsum(new)]
+        lane_before, least = lane[-1], first[-1]
+        yield batch.select(["lane", "node"]).filter(pa.array(excess + first <= 0))
+
+
 def _pairs_of(lane: np.ndarray, node: np.ndarray, parted: int | None) -> pa.RecordBatch:
     """Candidates of sorted lane groups: all pairs of small groups; in larger ones every member
     with one hub. Members of larger ones are also listed by themselves, with their lane, and so are
     those of the lane ``parted``, which comes in parts.
 
-    A lane's hub is its first member in one of ``HUB_ORDERS`` orders, so lanes with about the same
-    members have few hubs, and a group of near copies gives few pairs."""
+    A lane's hub is its first member, the one with the fewest rare shingles of its own. So lanes
+    with about the same members have few hubs, and a group of near copies gives few pairs."""
     new = np.concatenate(([True], (lane[1:] != lane[:-1]) | (node[1:] != node[:-1])))
     lane, node = lane[new], node[new]
     starts = np.flatnonzero(np.concatenate(([True], lane[1:] != lane[:-1])))
@@ -176,9 +182,7 @@ def _pairs_of(lane: np.ndarray, node: np.ndarray, parted: int | None) -> pa.Reco
         at = np.flatnonzero((lane[step:] == lane[:-step]) & (size[step:] <= ALL_PAIRS))
         left.append(node[at])
         right.append(node[at + step])
-    place = mix(node.view(np.uint64) + lane.view(np.uint64) % np.uint64(HUB_ORDERS))
-    first = np.repeat(np.minimum.reduceat(place, starts), sizes)
-    hub = np.repeat(np.flatnonzero(place == first), sizes)
+    hub = np.repeat(starts, sizes)
     large = size > ALL_PAIRS if parted is None else (size > ALL_PAIRS) | (lane == parted)
     members, shared = pa.array(node[large]), pa.array(lane[large])
     left.append(node[hub[large]])
@@ -326,11 +330,13 @@ def similar_pairs(text: DataFrame, nodes: DataFrame, held_rows: int = HELD_ROWS)
     """Verified pairs (a, b) of different shingle sets, enough of them to link every group;
     ``nodes`` has the sets' sizes and sketches. A task pairs about ``held_rows`` lane rows at once,
     which bounds its memory and has no influence on the groups."""
-    frequent = _flags(text.mapInArrow(_frequent_prefixes, "prefix long, n long")
-                      .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT))
-    met = cut_lineage(text.mapInArrow(_lanes(frequent), "lane long, node long")
-                      .repartition("lane").sortWithinPartitions("lane", "node")
-                      .mapInArrow(_pairs(held_rows), "a long, b long, lane long"))
+    levels = _levels(text.mapInArrow(_frequent_prefixes, "prefix long, n long")
+                     .groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= FREQUENT))
+    paired = _pairs(held_rows)
+    met = cut_lineage(text.mapInArrow(_lanes(levels), "lane long, excess int, node long")
+                      .repartition("lane").sortWithinPartitions("lane", "excess", "node")
+                      .mapInArrow(lambda rows: paired(_with_partners(rows)),
+                                  "a long, b long, lane long"))
     candidates = met.where("lane IS NULL").select("a", "b").distinct()
     side = lambda s: nodes.select(*[F.col(c).alias(t) for c, t in
                                     [("node", s), ("n_shingles", f"n_{s}"), ("sketch", f"s_{s}")]])
