@@ -300,28 +300,49 @@ def _close_across(members: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
 
-def _across_groups(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Close pairs between members of one lane (``shared``: lane, node) that ``links`` leave in
-    different groups. Only members of about the same size meet, in blocks of bounded size."""
-    groups = connected_components(links)
+def _in_shared_blocks(members: DataFrame) -> DataFrame:
+    """``members`` (lane, node, component) dealt to blocks in which members of different groups
+    meet: block, node, component, part.
+
+    Only members of about the same size meet. A lane that fills several blocks is often one group
+    with a few others. The others go to every part of it, but its parts never meet each other.
+    """
     # Sizes of similar sets differ by one class at most.
     own = F.col("node").bitwiseAND(63)
-    members = shared.distinct().join(groups, "node", "left").select(
-        "lane", "node", F.coalesce("component", "node").alias("component"),
-        F.explode(F.array(own, own + 1)).alias("level"))
-    # A passage fills many lanes with the same members: one of them is enough.
-    mixed = (members.groupBy("lane", "level")
-             .agg(F.ceil(F.count("*") / BLOCK_SETS).alias("parts"),
-                  (F.min("component") < F.max("component")).alias("mixed"),
-                  F.bit_xor(F.xxhash64("node")).alias("parity"),
-                  F.bit_xor(F.xxhash64("node", F.lit(1))).alias("parity_too"))
-             .where("mixed").groupBy("level", "parts", "parity", "parity_too")
-             .agg(F.min("lane").alias("lane")).select("lane", "level", "parts"))
+    members = members.withColumn("level", F.explode(F.array(own, own + 1)))
+    groups = members.groupBy("lane", "level", "component").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("parity"),
+        F.bit_xor(F.xxhash64("node", F.lit(1))).alias("parity_too"))
+    several = F.col("n") > BLOCK_SETS
+    rest = F.col("n") - F.col("main.n")
+    # A passage fills many lanes with the same members, often on both levels: one is enough.
+    mixed = (groups.groupBy("lane", "level")
+             .agg(F.count("*").alias("groups"), F.max(F.struct("n", "component")).alias("main"),
+                  F.sum("n").alias("n"), F.bit_xor("parity").alias("parity"),
+                  F.bit_xor("parity_too").alias("parity_too"))
+             .where("groups > 1").groupBy("n", "parity", "parity_too")
+             .agg(F.min(F.struct("lane", "level", "main")).alias("first"))
+             .select("first.*", "n").select(
+        "lane", "level", F.when(several, F.col("main.component")).alias("main"),
+        F.when(several, F.ceil(F.col("main.n") / BLOCK_SETS)).otherwise(0).alias("main_parts"),
+        F.when(several, F.ceil(rest / BLOCK_SETS)).otherwise(1).alias("parts")))
+    in_main = F.col("component").eqNullSafe(F.col("main"))
+    place = F.xxhash64("node")
     dealt = members.join(mixed, ["lane", "level"]).withColumn(
-        "part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        "part", F.when(in_main, F.pmod(place, F.greatest("main_parts", F.lit(1))))
+        .otherwise(F.col("main_parts") + F.pmod(place, "parts"))).withColumn(
+        "other", F.explode(F.sequence(F.when(in_main, F.col("main_parts")).otherwise(0),
+                                      F.col("main_parts") + F.col("parts") - 1)))
     block = F.xxhash64("lane", "level", F.least("part", "other"), F.greatest("part", "other"))
-    return (dealt.select(block.alias("block"), "node", "component", "part")
+    return dealt.select(block.alias("block"), "node", "component", "part")
+
+
+def _across_groups(shared: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Close pairs between members of one lane (``shared``: lane, node) that ``links`` leave in
+    different groups, compared in blocks of bounded size."""
+    members = shared.distinct().join(connected_components(links), "node", "left").select(
+        "lane", "node", F.coalesce("component", "node").alias("component"))
+    return (_in_shared_blocks(members)
             .join(nodes.select("node", "n_shingles", "sketch"), "node")
             .groupBy("block").applyInArrow(_close_across, "a long, b long").distinct())
 
