@@ -34,6 +34,7 @@ from bursar.llm.textio import keyed_text, read_table, stored, tokenizer_path
 BLOCK_LINKS = 3_000_000  # links of the texts whose pairs are numbered together
 KEPT_WORDS = 100_000  # after these a task forgets all words but those it just met
 _ROWS = 256  # texts returned at a time
+LOT = 1000  # stretches tokenized at once: their tokens take many times the memory of the result
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
 _CUTS = re.compile(r"(?<=\S)(?= )").split  # before a blank that ends a word
 
@@ -95,12 +96,14 @@ class Aligner(dict):
         self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self._b_bytes)
 
     def _align(self, texts: list[str]) -> Iterator[Aligned | None]:
-        # The model puts a blank in front by itself.
-        spans = self._b.encode([t[1:] for t in texts], return_type="offset_mapping",
-                               return_bytes=True, num_threads=1)
-        for text, a, b in zip(texts, self._a.encode_batch(texts, add_special_tokens=False), spans):
-            yield self._groups(text, a.ids, [end for _, end in a.offsets],
-                               b["ids"], [end + 1 for _, end in b["offsets"]])
+        for start in range(0, len(texts), LOT):
+            lot = texts[start:start + LOT]
+            # The model puts a blank in front by itself.
+            spans = self._b.encode([t[1:] for t in lot], return_type="offset_mapping",
+                                   return_bytes=True, num_threads=1)
+            for text, a, b in zip(lot, self._a.encode_batch(lot, add_special_tokens=False), spans):
+                yield self._groups(text, a.ids, [end for _, end in a.offsets],
+                                   b["ids"], [end + 1 for _, end in b["offsets"]])
 
     def _groups(self, text: str, a_ids: list[int], a_ends: list[int], b_ids: list[int],
                 b_ends: list[int]) -> Aligned | None:

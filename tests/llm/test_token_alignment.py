@@ -16,7 +16,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from bursar.llm.textio import tokenizer_path
-from bursar.llm.token_alignment import _number_links, align_texts, link_counts, refined_ends
+from bursar.llm.token_alignment import (LOT, Aligner, _number_links, align_texts, link_counts,
+                                         refined_ends)
 
 SCHEMA = "doc_id long, text string, block string, n_a int"  # the last two clash on purpose
 PATHS = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
@@ -117,3 +118,11 @@ def test_numbering_links_takes_little_memory_beside_them(monkeypatch):
     numbers = [np.frombuffer(n, "<u4") for b in texts for n in b["numbers"].to_pylist()]
     assert (np.array(block["pairs"][0].as_py())[np.stack(numbers)] == links).all()
     assert peak < 4.5 * links.nbytes
+
+
+def test_words_are_tokenized_in_lots():
+    aligner = Aligner(*PATHS)
+    aligner._b = Mock(wraps=aligner._b)
+    found, = aligner.align([" ".join(f"w{i}" for i in range(2 * LOT + 1))])
+    assert found.links
+    assert [len(call.args[0]) for call in aligner._b.encode.call_args_list] == [LOT, LOT, 1]
