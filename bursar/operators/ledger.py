@@ -220,6 +220,17 @@ def _post_in_rounds(requests: DataFrame, due_keys: DataFrame, corrected: bool,
                        .otherwise(F.col("status0")).alias("status"))
 
 
+def _due_keys(dues: DataFrame) -> DataFrame:
+    """Dues per student and fee: how many, and the single one's values."""
+    one = F.when(F.count(F.lit(1)) == 1, F.max_by(
+        F.struct("due_id", "total_fee", "amount_paid", "status"), F.col("due_id")))
+    return dues.groupBy("student_id", "fee_id").agg(
+        F.count(F.lit(1)).alias("n_due"), one.alias("d")).select(
+        "student_id", "fee_id", "n_due", "d.due_id", "d.total_fee",
+        F.col("d.amount_paid").alias("paid0"), F.col("d.status").alias("status0"),
+        (F.col("d.total_fee") - F.col("d.amount_paid")).cast(_BALANCE).alias("bal0"))
+
+
 def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
                     as_of: dt.date = DEFAULT_AS_OF, corrected: bool = False,
                     order: list[str] | None = None, seen_receipts: DataFrame | None = None,
@@ -245,15 +256,6 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
                       [*order, "request_id", "amount", "receipt_no", "method"]) \
         .select("seq", *columns)
 
-    # Dues per (student, fee): how many, and the single one's values.
-    one = F.when(F.count(F.lit(1)) == 1, F.max_by(
-        F.struct("due_id", "total_fee", "amount_paid", "status"), F.col("due_id")))
-    due_keys = dues.groupBy("student_id", "fee_id").agg(
-        F.count(F.lit(1)).alias("n_due"), one.alias("d")).select(
-        "student_id", "fee_id", "n_due", "d.due_id", "d.total_fee",
-        F.col("d.amount_paid").alias("paid0"), F.col("d.status").alias("status0"),
-        (F.col("d.total_fee") - F.col("d.amount_paid")).cast(_BALANCE).alias("bal0"))
-
     # A receipt is used if the ledger has it (position -1) or an earlier request.
     known = payments.select(loose(F.col("receipt_no")).alias("rnorm"))
     if seen_receipts is not None:
@@ -272,12 +274,13 @@ def record_payments(dues: DataFrame, payments: DataFrame, requests: DataFrame,
                         .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > fold_width)
                         .drop("n"))
     if large.isEmpty():
-        posted = _post_in_rows(r, due_keys, corrected)
+        posted = _post_in_rows(r, _due_keys(dues), corrected)
     else:
         among = F.col("student_id").eqNullSafe(F.col("s")) & F.col("fee_id").eqNullSafe(F.col("f"))
         few, many = (r.join(F.broadcast(large), among, how) for how in ("left_anti", "left_semi"))
-        their_dues = cut_lineage(due_keys.join(F.broadcast(large), among, "left_semi"))
-        posted = _post_in_rows(few, due_keys, corrected).unionByName(
+        # Only these dues move to be grouped.
+        their_dues = cut_lineage(_due_keys(dues.join(F.broadcast(large), among, "left_semi")))
+        posted = _post_in_rows(few, _due_keys(dues), corrected).unionByName(
             _post_in_rounds(many, their_dues, corrected, fold_width))
     posted = cut_lineage(posted)
     accepted = posted.filter("outcome = 'accepted'")

@@ -165,6 +165,16 @@ def test_requests_move_once_to_be_decided(spark, corrected):
     assert plan.count("Exchange") == 2  # the requests and the dues, once each
 
 
+def test_only_dues_with_many_requests_are_grouped_for_the_rounds(spark, monkeypatch):
+    dues, payments, reqs = _toy(spark)
+    busiest = reqs.groupBy("student_id", "fee_id").count().selectExpr("max(count)").first()[0]
+    due_keys, grouped = ledger._due_keys, []
+    monkeypatch.setattr(ledger, "_due_keys",
+                        lambda rows: grouped.append(rows.count()) or due_keys(rows))
+    ledger.record_payments(dues, payments, reqs, fold_width=busiest - 1)
+    assert min(grouped) < max(grouped) == dues.count()
+
+
 def test_posting_updates_dues_and_appends_payments(spark):
     dues, payments, reqs = _toy(spark)
     result = ledger.record_payments(dues, payments, reqs)
