@@ -131,7 +131,7 @@ class SnapshotStore:
             column = "_bucket"
             df = df.withColumn(column, _bucket(F.col(LOOKUP_KEYS[name]), buckets)) \
                 .repartition(column)
-        out = df.write.mode("errorifexists")
+        out = df.write.mode("errorifexists").option("compression", "zstd")
         (out.partitionBy(column) if column else out).parquet(path)
         written = self.spark.read.schema(df.schema).parquet(path)
         key = PRIMARY_KEYS.get(name)

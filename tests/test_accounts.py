@@ -89,3 +89,10 @@ def test_closing_a_day(spark, scratch, stored_first):
 
     again = close_ledger_day(t, requests, awards, store).collect()
     assert not any(r["payments_posted"] or r["newly_overdue"] or r["fines_added"] for r in again)
+
+
+def test_published_tables_are_compressed_well(spark, scratch):
+    store = SnapshotStore(spark, os.path.join(scratch, f"size-{uuid.uuid4().hex}"))
+    store.publish({"numbers": spark.range(10)})
+    files = store.read("numbers").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
