@@ -6,7 +6,9 @@ characters, the other as spans of bytes. These places are coarse where a charact
 into several tokens; there the tokens' own bytes tell how far each reaches. Where tokens of both
 end at the same byte, the text is cut into groups.
 
-Both tokenizers treat what follows a blank on its own, so a task aligns each distinct word once.
+Both tokenizers treat what follows a blank on its own, so a task aligns distinct words, many at a
+time; their tokens' bytes alone tell where they end. Only texts that can't be taken word by word
+are aligned by the places that the tokenizers give.
 Counts over the whole collection go by blocks of texts: a block has each of its pairs once, with a
 number, and its texts as sequences of these numbers.
 """
@@ -19,7 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from bursar.llm.textio import keyed_text, read_table, stored, tokenizer_path
 
 BLOCK_LINKS = 3_000_000  # links of the texts whose pairs are numbered together
-KEPT_WORDS = 100_000  # after these a task forgets all words but those it just met
+KEPT_WORDS = 50_000  # after these a task forgets the words it hasn't met since the last time
 _ROWS = 256  # texts returned at a time
 LOT = 1000  # stretches tokenized at once: their tokens take many times the memory of the result
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, groups string, links binary")
@@ -47,6 +49,7 @@ class Aligned(NamedTuple):
     links: bytes  # per group its last tokens, which end together: a << 32 | b as 64-bit integers
 
 
+Kept = tuple[int, str, bytes]  # the same for a word, as a plain tuple, which takes less memory
 NOTHING = Aligned(0, "", b"")
 
 
@@ -69,6 +72,13 @@ def refined_ends(coarse: list[int], tokens: list[bytes]) -> list[int]:
     return ends
 
 
+def _spelled(tokens: dict[int, bytes] | list[bytes], ids: np.ndarray, sizes: np.ndarray) \
+        -> Iterator[bytes]:
+    """The bytes of words with ``sizes`` tokens each."""
+    parts = map(tokens.__getitem__, ids.tolist())
+    return (b"".join(islice(parts, size)) for size in sizes.tolist())
+
+
 class Aligner(dict):
     """Alignments of stretches of text, each with a blank in front, kept by stretch; None where
     the tokens' bytes are not those of the text."""
@@ -91,19 +101,59 @@ class Aligner(dict):
                          else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(map(self._b.id_to_piece,
                                                        range(self._b.vocab_size())))]
-        self._names = list(map(str, range(max(len(names), len(self._b_bytes)))))
+        self._names = list(map(str, range(max(*self._a_bytes, len(self._b_bytes)) + 1)))
+        self._a_sizes = np.zeros(len(self._names), np.int64)
+        self._a_sizes[list(self._a_bytes)] = list(map(len, self._a_bytes.values()))
+        self._b_sizes = np.array(list(map(len, self._b_bytes)))
+        self._listed = np.array([[f"{name}{mark}".encode() for name in self._names]
+                                 for mark in ",|;\n"])  # ids with what may follow them
+        self._older: dict[str, Kept | None] = {}
         # Words can be taken one by one only if no piece goes on after a blank.
         self._by_word = not any(b" " in piece.lstrip(b" ") for piece in self._b_bytes)
 
-    def _align(self, texts: list[str]) -> Iterator[Aligned | None]:
-        for start in range(0, len(texts), LOT):
-            lot = texts[start:start + LOT]
+    def _align(self, words: list[str]) -> Iterator[Kept | None]:
+        for start in range(0, len(words), LOT):
+            lot = words[start:start + LOT]
+            a = self._a.encode(lot, is_pretokenized=True, add_special_tokens=False)
+            a_ids, a_sizes = np.array(a.ids), np.bincount(a.word_ids, minlength=len(lot))
             # The model puts a blank in front by itself.
-            spans = self._b.encode([t[1:] for t in lot], return_type="offset_mapping",
-                                   return_bytes=True, num_threads=1)
-            for text, a, b in zip(lot, self._a.encode_batch(lot, add_special_tokens=False), spans):
-                yield self._groups(text, a.ids, [end for _, end in a.offsets],
-                                   b["ids"], [end + 1 for _, end in b["offsets"]])
+            b = self._b.encode([w[1:] for w in lot], num_threads=1)
+            b_sizes = np.array(list(map(len, b)))
+            b_ids = np.fromiter(chain.from_iterable(b), np.int64, b_sizes.sum())
+            same = np.array([x == y == word.encode() for word, x, y in zip(
+                lot, _spelled(self._a_bytes, a_ids, a_sizes),
+                _spelled(self._b_bytes, b_ids, b_sizes))])
+            found = self._cut(a_ids[np.repeat(same, a_sizes)], a_sizes[same],
+                              b_ids[np.repeat(same, b_sizes)], b_sizes[same])
+            yield from (next(found) if equal else None for equal in same.tolist())
+
+    def _cut(self, a_ids: np.ndarray, a_sizes: np.ndarray, b_ids: np.ndarray,
+             b_sizes: np.ndarray) -> Iterator[Kept]:
+        """Groups of words whose tokens by both tokenizers have the same bytes; sizes are the
+        words' numbers of tokens."""
+        _, a_last, b_last = np.intersect1d(
+            np.cumsum(self._a_sizes[a_ids]), np.cumsum(self._b_sizes[b_ids]), assume_unique=True,
+            return_indices=True)  # the last tokens of each group
+        links = (a_ids[a_last] << 32 | b_ids[b_last]).tobytes()
+        words = np.cumsum(b_sizes) - 1  # the last tokens of each word
+        a_marks, b_marks = np.zeros(len(a_ids), int), np.zeros(len(b_ids), int)
+        a_marks[a_last], b_marks[b_last], b_marks[words] = 1, 2, 3
+        # A group's tokens by the first tokenizer come before those by the second.
+        a_place, b_place = np.arange(len(a_ids)), np.arange(len(b_ids))
+        a_place += np.append(0, b_last + 1)[np.searchsorted(a_last, a_place)]
+        b_place += a_last[np.searchsorted(b_last, b_place)] + 1
+        listed = np.empty(len(a_ids) + len(b_ids), self._listed.dtype)
+        listed[a_place], listed[b_place] = self._listed[a_marks, a_ids], self._listed[b_marks, b_ids]
+        ends = 8 * (np.searchsorted(b_last, words) + 1)
+        return zip((a_sizes << 32 | b_sizes).tolist(),
+                   listed.tobytes().translate(None, b"\0").decode().split("\n"),
+                   map(links.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())))
+
+    def _align_whole(self, text: str) -> Aligned | None:
+        a = self._a.encode(text, add_special_tokens=False)
+        b = self._b.encode(text[1:], return_type="offset_mapping", return_bytes=True)
+        return self._groups(text, a.ids, [end for _, end in a.offsets],
+                            b["ids"], [end + 1 for _, end in b["offsets"]])
 
     def _groups(self, text: str, a_ids: list[int], a_ends: list[int], b_ids: list[int],
                 b_ends: list[int]) -> Aligned | None:
@@ -132,18 +182,19 @@ class Aligner(dict):
     def align(self, texts: list[str]) -> list[Aligned]:
         """The alignments of whole texts; without tokens where a text is empty or bytes differ."""
         cut = [_CUTS(f" {t}") if t and self._by_word else [] for t in texts]
-        new = list({word for words in cut for word in words if word not in self})
-        if len(self) + len(new) > KEPT_WORDS:
-            met = {word: self[word] for words in cut for word in words if word in self}
+        if len(self) > KEPT_WORDS:
+            self._older = dict(self)
             self.clear()
-            self.update(met)
+        new = set(chain.from_iterable(cut)).difference(self)
+        self.update((word, self._older[word]) for word in new.intersection(self._older))
+        new = list(new.difference(self._older))
         self.update(zip(new, self._align(new)))
         return [self._whole(text, list(map(self.__getitem__, words))) if text else NOTHING
                 for text, words in zip(texts, cut)]
 
-    def _whole(self, text: str, parts: list[Aligned | None]) -> Aligned:
+    def _whole(self, text: str, parts: list[Kept | None]) -> Aligned:
         if not parts or None in parts:
-            return next(self._align([f" {text}"])) or NOTHING
+            return self._align_whole(f" {text}") or NOTHING
         sizes, groups, links = zip(*parts)
         return Aligned(sum(sizes), ";".join(groups), b"".join(links))
 

@@ -126,3 +126,22 @@ def test_words_are_tokenized_in_lots():
     found, = aligner.align([" ".join(f"w{i}" for i in range(2 * LOT + 1))])
     assert found.links
     assert [len(call.args[0]) for call in aligner._b.encode.call_args_list] == [LOT, LOT, 1]
+
+
+def test_words_share_the_calls_of_both_tokenizers():
+    aligner = Aligner(*PATHS)
+    aligner._a, aligner._b = Mock(wraps=aligner._a), Mock(wraps=aligner._b)
+    aligner.align([" ".join(f"é{i}" for i in range(LOT))])
+    aligner._groups = Mock(side_effect=AssertionError("words are cut one by one"))
+    aligner.align(["some more words", "and others"])
+    assert len(aligner._a.method_calls) == len(aligner._b.method_calls) == 2
+
+
+def test_words_met_again_are_not_tokenized_again(monkeypatch):
+    monkeypatch.setattr("bursar.llm.token_alignment.KEPT_WORDS", 10)
+    aligner = Aligner(*PATHS)
+    first = aligner.align([" ".join(f"w{i}" for i in range(12))])
+    aligner.align(["others"])
+    aligner._b = Mock(wraps=aligner._b)
+    assert aligner.align([" ".join(f"w{i}" for i in range(12))]) == first
+    assert not aligner._b.method_calls
