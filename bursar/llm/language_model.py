@@ -29,7 +29,7 @@ from bursar.llm.textio import (SubstringHash, column_bytes, gather, keyed_text,
                                pieces, read_table, stored, word_spans)
 from bursar.llm.toxicity import held_out
 
-BLOCK_BYTES = 32 << 20  # texts scored together
+BLOCK_BYTES = 16 << 20  # texts scored together
 # Contexts: length in bytes (0 is the whole word so far), and whether the theme is part of it.
 CONTEXTS = ((3, False), (0, False), (3, True), (0, True))
 THEMES = 64
@@ -41,6 +41,10 @@ RATE, CAUTION = 0.4, 50  # of a refinement: share of a full step, and evidence f
 TOGETHER = 256  # texts scored side by side
 NEWTON_STEPS = 20  # at most, to fit the weights that texts start with
 _SCALE = 16.0
+# Where levels of similar predictions end, up to the largest; the gates' bounds are among them.
+_BOUNDS = np.array([0, 4, 8, 16, 24, 40, 64, 96, 127])
+_LEVELS = 2 * len(_BOUNDS) - 1
+_SUMS = ["n", *(f"sum_{number}" for number in range(len(CONTEXTS)))]
 _SPACE = 0x20
 
 
@@ -85,34 +89,41 @@ def _with_theme(hashes: np.ndarray, themes: np.ndarray) -> np.ndarray:
     return mix(hashes + (themes.astype(np.uint64) << np.uint64(40)))
 
 
+def _add_equal(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key is first, and its sum of counts."""
+    _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    return first, np.bincount(number, np.concatenate(counts), len(first)).astype(np.int64)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words by theme, with their number in its training texts."""
     for block, table in _blocks(batches):
         learn = ~table["held_out"].to_numpy()
-        counts: dict[tuple[int, bytes], int] = {}
         row = 0
+        found = []
         for data, starts, ends, hashes, rows, themes in _tokens(table["text"].combine_chunks()):
-            own = learn[row:row + len(rows) - 1]
-            row += len(rows) - 1
-            for theme, learned in zip(themes.tolist(), own.tolist()):
-                counts[theme, b""] = counts.get((theme, b""), 0) + learned
-            theme = np.repeat(themes, np.diff(rows))
-            _, first, word = np.unique(_with_theme(hashes, theme), return_index=True,
-                                       return_inverse=True)
-            raw = data.tobytes()
-            for t, a, b, n in zip(
-                    theme[first].tolist(), starts[first].tolist(), ends[first].tolist(),
-                    np.bincount(word[np.repeat(own, np.diff(rows))],
-                                minlength=len(first)).tolist()):
-                key = t, raw[a:b]
-                counts[key] = counts.get(key, 0) + n
-        words = list(counts)
-        for at in range(0, len(words), 100_000):
-            part = words[at:at + 100_000]
+            own, sizes = learn[row:row + len(themes)], np.diff(rows)
+            row += len(themes)
+            nothing = np.zeros(len(themes), np.int64)  # the texts' ends, which are empty words
+            theme = np.concatenate((np.repeat(themes, sizes), themes))
+            keys = _with_theme(np.concatenate((hashes, nothing.astype(np.uint64))), theme)
+            first, counts = _add_equal([keys], [np.repeat(own, sizes), own])
+            starts, ends = np.concatenate((starts, nothing)), np.concatenate((ends, nothing))
+            sizes = (ends - starts)[first]
+            found.append((keys[first], counts, theme[first], pa.Array.from_buffers(
+                pa.large_binary(), len(first),
+                [None, pa.py_buffer(np.concatenate(([0], np.cumsum(sizes)))),
+                 pa.py_buffer(data[gather_places(starts, first, sizes)])])))
+        keys, counts, themes, words = zip(*found)
+        first, counts = _add_equal(keys, counts)
+        themes, words = np.concatenate(themes)[first], pa.concat_arrays(words)
+        for at in range(0, len(first), 100_000):
+            part = slice(at, at + 100_000)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), block)), pa.array([w for _, w in part], pa.binary()),
-                 pa.array([t for t, _ in part], pa.int32()),
-                 pa.array([counts[w] for w in part], pa.int64())], ["block", "word", "theme", "n"])
+                [pa.array(np.full(len(first[part]), block)),
+                 words.take(pa.array(first[part])).cast(pa.binary()),
+                 pa.array(themes[part], pa.int32()), pa.array(counts[part])],
+                ["block", "word", "theme", "n"])
 
 
 class ByteCode:
@@ -180,14 +191,13 @@ def _byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bit_counts(code: ByteCode):
     """A task's tables of bit counts over its words, in ``PARTS`` parts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, len(CONTEXTS) << SLOT_BITS), dtype=np.float32)
+        width = len(CONTEXTS) << SLOT_BITS
+        counts = np.zeros(2 * width, dtype=np.float32)
         for batch in batches:
             slots, bits, bounds = _word_bits(batch["word"], batch["theme"].to_numpy(), code)
             n = np.repeat(batch["count"].to_numpy().astype(np.float32), np.diff(bounds))
-            for bit in (0, 1):
-                taken = bits == bit
-                for slot in slots:
-                    np.add.at(counts[bit], slot[taken], n[taken])
+            for slot in slots:
+                np.add.at(counts, slot + bits * np.int64(width), n)
         if counts.any():
             parts = counts.reshape(2, PARTS, -1)
             for part in range(PARTS):
@@ -240,60 +250,59 @@ def _gates(inputs: np.ndarray) -> np.ndarray:
             + 4 * outside).astype(np.int8)
 
 
-def _add_equal(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(counts[order], first)
-
-
 def _count_evidence(code: ByteCode, table):
-    """How often each combination of predictions occurs in a task's training words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                inputs, sizes = _evidence(batch["word"], batch["theme"].to_numpy(), code,
-                                          table.value)
-                keys, counts = _add_equal(inputs.view(np.int32).ravel(),
-                                          np.repeat(batch["count"].to_numpy(), sizes))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)],
-                                                 ["inputs", "n"])
-    return run
-
+    """A task's training words by cells of similar predictions: how often each cell occurs, and
+    the sums of its predictions. There are few cells however many words there are."""
+    values = np.arange(256).astype(np.uint8).view(np.int8).astype(np.int64)
+    level = (np.sign(values) * np.searchsorted(_BOUNDS, np.abs(values)) + len(_BOUNDS) - 1)
 
-def _slopes(weights: np.ndarray):
-    """Loss, gradient and curvature of the training texts' log probability, by gate."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(CONTEXTS)
-        sums = np.zeros((GATES, 1 + size + size * size))
+        sums = np.zeros((1 + len(CONTEXTS), _LEVELS ** len(CONTEXTS)))
         for batch in batches:
-            raw = batch["inputs"].to_numpy().view(np.int8).reshape(-1, size)
-            gates, n, inputs = _gates(raw), batch["n"].to_numpy(), raw / _SCALE
-            for gate in range(GATES):
-                own = gates == gate
-                x, times = inputs[own], n[own]
-                surprise = np.exp(-np.clip(x @ weights[gate], -15, 15))
-                error = surprise / (1 + surprise)
-                sums[gate, 0] += np.log1p(surprise) @ times
-                sums[gate, 1:1 + size] += (error * times) @ x
-                sums[gate, 1 + size:] += (x.T @ (x * (error * (1 - error) * times)[:, None])).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
+            inputs, sizes = _evidence(batch["word"], batch["theme"].to_numpy(), code, table.value)
+            n = np.repeat(batch["count"].to_numpy().astype(float), sizes)
+            cells = np.zeros(len(inputs), np.int64)
+            for column in inputs.view(np.uint8).T:
+                cells = cells * _LEVELS + level[column]
+            np.add.at(sums[0], cells, n)
+            for own, column in zip(sums[1:], inputs.T):
+                np.add.at(own, cells, n * column)
+        cells = np.flatnonzero(sums[0])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), *map(pa.array, sums[:, cells])],
+                                         ["cell", *_SUMS])
     return run
 
 
-def _first_weights(evidence: DataFrame) -> np.ndarray:
+def _slopes(weights: np.ndarray, inputs: np.ndarray, gates: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Loss, gradient and curvature of the training texts' log probability, by gate."""
+    size = len(CONTEXTS)
+    sums = np.zeros((GATES, 1 + size + size * size))
+    for gate in range(GATES):
+        own = gates == gate
+        x, times = inputs[own], n[own]
+        surprise = np.exp(-np.clip(x @ weights[gate], -15, 15))
+        error = surprise / (1 + surprise)
+        sums[gate, 0] += np.log1p(surprise) @ times
+        sums[gate, 1:1 + size] += (error * times) @ x
+        sums[gate, 1 + size:] += (x.T @ (x * (error * (1 - error) * times)[:, None])).ravel()
+    return sums
+
+
+def _first_weights(evidence: np.ndarray) -> np.ndarray:
     """Weights that every text starts with: those that suit all training texts best.
 
-    Newton's method; a gate whose loss grew goes back half of its way.
+    ``evidence`` has the sums of each cell, which counts as its mean prediction. Newton's method;
+    a gate whose loss grew goes back half of its way.
     """
     size = len(CONTEXTS)
+    n = evidence[:, 0]
+    raw = evidence[:, 1:] / n[:, None]
+    gates = _gates(raw)
     weights = np.full((GATES, size), 1.2 / size)
     best, least = weights, np.full(GATES, np.inf)
     start = weights
     for _ in range(NEWTON_STEPS):
-        rows = evidence.mapInArrow(_slopes(weights), "sums binary").collect()
-        sums = np.sum([np.frombuffer(r["sums"]).reshape(GATES, -1) for r in rows]
-                      or [np.zeros((GATES, 1 + size + size * size))], axis=0)
+        sums = _slopes(weights, raw / _SCALE, gates, n)
         away = weights - start
         loss = sums[:, 0] + CAUTION / 2 * (away ** 2).sum(axis=1)
         better = loss <= least
@@ -340,17 +349,18 @@ class Mixer:
             begins = np.cumsum([0] + [len(p) for p in parts[:-1]])
             bits = np.add.reduceat(bits, begins)
             own = np.repeat(np.arange(first, len(texts)) * GATES, bits) + self.gates[at]
-            inputs = self.inputs[at].view(np.int8).reshape(-1, len(CONTEXTS)).astype(np.float32)
-            inputs /= np.float32(_SCALE)
-            margin = np.einsum("ij,ij->i", inputs, weights[own])
+            inputs = self.inputs[at].view(np.int8).reshape(-1, len(CONTEXTS)).T.astype(
+                np.float32, order="C")
+            inputs *= np.float32(1 / _SCALE)
+            margin = sum(x * w[own] for x, w in zip(inputs, weights.T.copy()))
             surprise = np.exp(-np.clip(margin, -15, 15))  # the odds against the bit that comes
             scores[first:] -= np.add.reduceat(np.log1p(surprise), np.cumsum(bits) - bits,
                                               dtype=np.float64)
             if start + STEP_WORDS < sizes[-1]:
                 error = surprise / (1 + surprise)
-                curve = np.bincount(own, error * (1 - error) * np.einsum("ij,ij->i", inputs, inputs),
+                curve = np.bincount(own, error * (1 - error) * sum(x * x for x in inputs),
                                     len(weights))
-                for number, column in enumerate(inputs.T):
+                for number, column in enumerate(inputs):
                     weights[:, number] += RATE * np.bincount(own, error * column, len(weights)) / (
                         curve + CAUTION)
         return scores
@@ -426,12 +436,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = keyed_text(docs, "doc_id").select("doc_id", held_out(10).alias("held_out"), "text")
-    same, in_theme = Window.partitionBy("word"), Window.partitionBy("word", "theme")
-    words = stored(text.mapInArrow(_count_words, "block long, word binary, theme int, n long").select(
-        "block", "word", "theme", "n", F.sum("n").over(same).alias("count"),
-        (F.struct("block", "theme") == F.min(F.struct("block", "theme")).over(same))
-        .alias("first"), F.sum("n").over(in_theme).alias("own"),
-        (F.col("block") == F.min("block").over(in_theme)).alias("first_in_theme")))
+    same = Window.partitionBy("word").orderBy("theme", "block")
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    words = stored(
+        text.mapInArrow(_count_words, "block long, word binary, theme int, n long")
+        .select("*", F.sum("n").over(every).alias("count"), F.lag("theme").over(same).alias("before"))
+        .select("block", "word", "theme", "n", "count", F.col("before").isNull().alias("first"),
+                F.sum("n").over(Window.partitionBy("word", "theme")).alias("own"),
+                (~F.col("before").eqNullSafe(F.col("theme"))).alias("first_in_theme")))
     seen = words.where("first AND count > 0").agg(F.sum("count").alias("n"),
                                                   F.count("*").alias("v")).first()
     learned = words.where("first_in_theme AND own > 0").select(
@@ -450,9 +462,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 .mapInArrow(_predictions, "part long, logits binary").collect()):
         table[row["part"]] = np.frombuffer(row["logits"], np.int8)
     shared = spark.sparkContext.broadcast(table.ravel())
-    weights = _first_weights(stored(
-        learned.mapInArrow(_count_evidence(code, shared), "inputs int, n long")
-        .groupBy("inputs").agg(F.sum("n").alias("n"))))
+    evidence = learned.mapInArrow(
+        _count_evidence(code, shared), "cell long, " + ", ".join(f"{c} double" for c in _SUMS)
+    ).groupBy("cell").agg(*[F.sum(c).alias(c) for c in _SUMS]).drop("cell").collect()
+    weights = _first_weights(np.array(evidence, float).reshape(-1, len(_SUMS)))
     total, distinct = seen["n"] or 0, seen["v"]
     scored = text.mapInArrow(_as_blocks, "text_block long, doc_id long, held_out boolean, "
                                          "text string").groupBy("text_block").cogroup(
